@@ -22,7 +22,7 @@ from hmis_analytics.functions.calendar import (
     year_month_label,
 )
 from hmis_analytics.functions.flags import is_explicit_zero, is_late, is_missing
-from hmis_analytics.functions.numeric import percent
+from hmis_analytics.functions.numeric import mean_of_tenths, percent
 
 __all__ = [
     "followup_flag",
@@ -41,4 +41,5 @@ __all__ = [
     "is_late",
     "is_missing",
     "percent",
+    "mean_of_tenths",
 ]

@@ -13,3 +13,16 @@ def percent(numerator: Column, denominator: Column, places: int = 1) -> Column:
     """
     ratio = F.try_divide(numerator.cast("double"), denominator.cast("double")) * 100
     return F.when(denominator != 0, F.round(ratio, places))
+
+
+def mean_of_tenths(values: Column) -> Column:
+    """Mean of one-decimal values, rounded half up to one decimal, exactly.
+
+    The values are summed as integer tenths, and the half-up rounding of
+    sum / count is done in integers, so the result does not depend on the
+    order in which a distributed sum adds the values. NULLs are ignored;
+    NULL if there are none. Meant for non-negative values such as percents.
+    """
+    tenths = F.round(values * 10).cast("long")
+    total, n = F.sum(tenths), F.count(tenths)
+    return F.when(n > 0, F.floor((total * 2 + n) / (n * 2)) / 10)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hmis_analytics.functions import is_exact_month, percent, quarter_label, year_month_label
+from hmis_analytics.functions import is_exact_month, mean_of_tenths, percent, quarter_label, year_month_label
 from hmis_analytics.operators.joins import bounded, broadcast_if_small
 from hmis_analytics.operators.metadata import element_entries
 
@@ -144,7 +144,7 @@ def reporting_rate_from_tree(fact: DataFrame, org_units: DataFrame, org_units_ro
 def country_completeness(completeness: DataFrame) -> DataFrame:
     """Unweighted mean of facility completeness per country and period."""
     return completeness.groupBy("country_name", "period").agg(
-        F.round(F.avg("completeness_percent"), 1).alias("avg_completeness_percent")
+        mean_of_tenths(F.col("completeness_percent")).alias("avg_completeness_percent")
     )
 
 
@@ -239,7 +239,7 @@ def completeness_rollup(completeness: DataFrame, org_units: DataFrame, org_units
         "district_name",
     ).agg(
         F.count(F.lit(1)).alias("units"),
-        F.round(F.avg("completeness_percent"), 1).alias("avg_completeness_percent"),
+        mean_of_tenths(F.col("completeness_percent")).alias("avg_completeness_percent"),
         F.grouping_id().alias("_gid"),
     )
     level = F.when(F.col("_gid") == 0, "district").when(F.col("_gid") == 1, "region").otherwise("country")

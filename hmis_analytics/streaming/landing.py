@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from hmis_analytics.functions import year_month_label
 from hmis_analytics.operators import ingest, quality
@@ -101,6 +101,22 @@ def current_groups(spark: SparkSession, target: str, schema: StructType, keys: l
 
 LATE_KEYS = ["country_name", "year_month"]
 
+LATE_SCHEMA = StructType(
+    [StructField(c, StringType()) for c in LATE_KEYS]
+    + [StructField("rows", LongType()), StructField("late_rows", LongType())]
+)
+
+COMPLETENESS_SCHEMA = StructType(
+    [StructField(c, StringType()) for c in quality.COMPLETENESS_KEYS]
+    + [
+        StructField("reported_count", LongType()),
+        StructField("reported_set", ArrayType(StringType())),
+        StructField("country", StringType()),
+        StructField("expected_indicators", LongType()),
+        StructField("completeness_percent", DoubleType()),
+    ]
+)
+
 
 def late_reports_stream(
     spark: SparkSession, data_dir: str, landing_dir: str, target: str, files_per_batch: int = 8
@@ -134,3 +150,11 @@ def facility_completeness_stream(
         return quality.with_expected_indicators(batch.withColumn("reported_set", F.sort_array("reported_set")), programs)
 
     _upsert_stream(groups, target, finish)
+
+
+def current_late_reports(spark: SparkSession, target: str) -> DataFrame:
+    return current_groups(spark, target, LATE_SCHEMA, LATE_KEYS)
+
+
+def current_facility_completeness(spark: SparkSession, target: str) -> DataFrame:
+    return current_groups(spark, target, COMPLETENESS_SCHEMA, quality.COMPLETENESS_KEYS)

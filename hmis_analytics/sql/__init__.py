@@ -17,11 +17,25 @@ def _read(name: str) -> str:
     return (_HERE / name).read_text()
 
 
+CHAIN_INPUT = "chain_input AS (\n    SELECT * FROM valid\n)"
+
+
 def check_sql(job: str) -> str:
-    """The full check query of ``job``: shared stages, then its body."""
+    """The full check query of ``job``: shared stages, then its body.
+
+    A body whose first line is ``-- chain input: <fragment>`` runs the
+    record chain over the rows of ``<fragment>.sql`` instead of the valid
+    rows of ``data_values``.
+    """
     body = _read(f"{job}.sql").strip()
+    stages = _read("stages.sql")
+    first, _, rest = body.partition("\n")
+    if first.startswith("-- chain input:"):
+        fragment = _read(first.split(":", 1)[1].strip() + ".sql.part").strip()
+        stages = stages.replace(CHAIN_INPUT, f"chain_input AS (\n{fragment}\n)")
+        body = rest.strip()
     joiner = "\n" if body[:6].upper() == "SELECT" else ",\n"
-    return _read("stages.sql").rstrip() + joiner + body
+    return stages.rstrip() + joiner + body
 
 
 def check_queries() -> dict[str, str]:

@@ -1,4 +1,4 @@
-WITH
+WITH RECURSIVE
 records AS (
     SELECT export_id,
            dataElement AS dataElement_uid,
@@ -27,6 +27,23 @@ delivery AS (
     FROM value_updates
     WHERE dataElement IS NOT NULL AND period IS NOT NULL AND orgUnit IS NOT NULL
 ),
+valid_parsed AS (
+    SELECT v.*,
+           CASE WHEN regexp_full_match(substr(period, 1, 6), '[0-9]{4}(0[1-9]|1[0-2])')
+                THEN make_date(CAST(substr(period, 1, 4) AS INTEGER), CAST(substr(period, 5, 2) AS INTEGER), 1) END AS period_start,
+           CASE WHEN regexp_full_match(lastUpdated, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?')
+                THEN TRY_CAST(lastUpdated AS TIMESTAMP) END AS lastUpdated_ts
+    FROM valid v
+),
+merged_parsed AS (
+    SELECT m.*,
+           CASE WHEN regexp_full_match(lastUpdated, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?')
+                THEN TRY_CAST(lastUpdated AS TIMESTAMP) END AS lastUpdated_ts
+    FROM (SELECT * FROM valid UNION ALL SELECT * FROM delivery) m
+),
+chain_input AS (
+    SELECT * FROM valid
+),
 latest_meta AS (
     SELECT * FROM metadata_exports ORDER BY snapshot_id DESC LIMIT 1
 ),
@@ -51,7 +68,7 @@ unit_names AS (
 resolved AS (
     SELECT v.*, e.dataElement_name, e.valueType, c.categoryOptionCombo_name,
            o.orgUnit_name, o.orgUnit_level, o.orgUnit_path
-    FROM valid v
+    FROM chain_input v
     LEFT JOIN elements e ON v.dataElement_uid = e.dataElement_uid
     LEFT JOIN combos c ON v.categoryOptionCombo_uid = c.categoryOptionCombo_uid
     LEFT JOIN orgs o ON v.orgUnit_uid = o.orgUnit_uid
@@ -148,14 +165,6 @@ by_country AS (
     FROM completeness GROUP BY ALL
 )
 ,
-valid_parsed AS (
-    SELECT v.*,
-           CASE WHEN regexp_full_match(substr(period, 1, 6), '[0-9]{4}(0[1-9]|1[0-2])')
-                THEN make_date(CAST(substr(period, 1, 4) AS INTEGER), CAST(substr(period, 5, 2) AS INTEGER), 1) END AS period_start,
-           CASE WHEN regexp_full_match(lastUpdated, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?')
-                THEN TRY_CAST(lastUpdated AS TIMESTAMP) END AS lastUpdated_ts
-    FROM valid v
-),
 valid_lagged AS (
     SELECT p.*,
            last_day(period_start) AS period_end,

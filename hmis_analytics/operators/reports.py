@@ -14,14 +14,15 @@ from hmis_analytics.functions import is_exact_month, mean_of_tenths, percent, qu
 from hmis_analytics.operators.joins import bounded, broadcast_if_small
 from hmis_analytics.operators.metadata import element_entries
 
-TV = F.col("typed_value")
+def _tv():
+    return F.col("typed_value")
 
 
 def _volume(df: DataFrame, keys: list[str]) -> DataFrame:
     return (
         df.withColumn("quarter", quarter_label("period_start"))
         .groupBy(*keys)
-        .agg(F.round(F.sum(TV), 2).alias("total_service_volume"))
+        .agg(F.round(F.sum(_tv()), 2).alias("total_service_volume"))
     )
 
 
@@ -55,13 +56,13 @@ ZERO_KEYS = ["health_area", "orgUnit_uid", "facility_name"]
 
 def zero_counts(fact: DataFrame) -> DataFrame:
     """Fact rows whose typed value is 0, per health area and reporting unit."""
-    return fact.groupBy(*ZERO_KEYS).agg(F.count_if(TV == 0).alias("zero_periods"))
+    return fact.groupBy(*ZERO_KEYS).agg(F.count_if(_tv() == 0).alias("zero_periods"))
 
 
 def zero_periods_distinct(fact: DataFrame) -> DataFrame:
     """Distinct periods with a zero value, per health area and reporting unit."""
     return fact.groupBy(*ZERO_KEYS).agg(
-        F.count_distinct(F.when(TV == 0, F.col("period"))).alias("zero_periods")
+        F.count_distinct(F.when(_tv() == 0, F.col("period"))).alias("zero_periods")
     )
 
 

@@ -14,17 +14,18 @@ from pyspark.sql import functions as F
 
 from hmis_analytics.functions.calendar import month_index_of_label
 
-TV = F.col("typed_value")
+def _tv():
+    return F.col("typed_value")
 
 
 def monthly_totals(fact: DataFrame, keys: list[str], require_non_null: list[str] = ()) -> DataFrame:
     """Sum of non-NULL typed values per ``keys`` and ``year_month``, with a month index."""
-    rows = fact.where(TV.isNotNull() & F.col("year_month").isNotNull())
+    rows = fact.where(_tv().isNotNull() & F.col("year_month").isNotNull())
     for c in require_non_null:
         rows = rows.where(F.col(c).isNotNull())
     return (
         rows.groupBy(*keys, "year_month")
-        .agg(F.sum(TV).alias("total"))
+        .agg(F.sum(_tv()).alias("total"))
         .withColumn("_m", month_index_of_label("year_month"))
     )
 

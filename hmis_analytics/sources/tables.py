@@ -110,6 +110,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one split per core.
+
+    A landed table with fewer splits than the cluster has cores (one large
+    row group, say) would run the whole record chain in a few tasks. Only
+    then are the rows dealt round-robin over the cores; a table that
+    already has enough splits is left as it is, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class ExportTables:
     """The six export tables of one landing folder, read lazily.
 
@@ -127,11 +141,11 @@ class ExportTables:
 
     @property
     def data_values(self) -> DataFrame:
-        return self.table("data_values")
+        return spread(self.table("data_values"))
 
     @property
     def value_updates(self) -> DataFrame:
-        return self.table("value_updates")
+        return spread(self.table("value_updates"))
 
     @property
     def value_exports(self) -> DataFrame:

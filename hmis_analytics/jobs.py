@@ -270,6 +270,17 @@ def completeness_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.completeness_rollup(_completeness(c), c.tables.org_units, c.tables.org_units_rows)
 
 
+def coverage_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Element-by-country coverage in wide form: one 0/1 column per country."""
+    return reports.coverage_matrix(_chain(spark, data_dir).fact)
+
+
+def facility_completeness_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facility completeness over records whose element, combo and unit all resolve."""
+    chain = RecordChain(ExportTables(spark, data_dir), drop_unresolved=True)
+    return quality.facility_completeness(chain.typed_hierarchy, chain.tables.programs)
+
+
 def element_country_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.element_country_coverage(_chain(spark, data_dir).fact)
 

@@ -132,3 +132,12 @@ def unresolved_stats(
         F.count_if(F.col("coc_known").isNull()).alias("unresolved_coc"),
         F.count_if(F.col("ou_known").isNull()).alias("unresolved_ou"),
     )
+
+
+def resolved_only(rows: DataFrame, elements: DataFrame, combos: DataFrame, org_lookup: DataFrame, org_units_rows: int) -> DataFrame:
+    """Rows whose element, option combo and org unit all match a lookup UID."""
+    return (
+        rows.join(bounded(_known_ids(elements, "dataElement_uid")), "dataElement_uid", "left_semi")
+        .join(bounded(_known_ids(combos, "categoryOptionCombo_uid")), "categoryOptionCombo_uid", "left_semi")
+        .join(broadcast_if_small(_known_ids(org_lookup, "orgUnit_uid"), org_units_rows), "orgUnit_uid", "left_semi")
+    )

@@ -40,12 +40,15 @@ class RecordChain:
 
     ``valid`` defaults to the valid rows of ``data_values``; pass any other
     valid-row DataFrame (deduplicated, merged with a later delivery, a
-    stream micro-batch) to run the same chain over it.
+    stream micro-batch) to run the same chain over it. With
+    ``drop_unresolved`` only rows whose element, option combo and org unit
+    all resolve enter the chain.
     """
 
-    def __init__(self, tables: ExportTables, valid: DataFrame | None = None):
+    def __init__(self, tables: ExportTables, valid: DataFrame | None = None, drop_unresolved: bool = False):
         self.tables = tables
         self._valid = valid
+        self.drop_unresolved = drop_unresolved
 
     @cached_property
     def records(self) -> DataFrame:
@@ -53,7 +56,10 @@ class RecordChain:
 
     @cached_property
     def valid(self) -> DataFrame:
-        return self._valid if self._valid is not None else ingest.valid_rows(self.records)
+        rows = self._valid if self._valid is not None else ingest.valid_rows(self.records)
+        if self.drop_unresolved:
+            rows = metadata.resolved_only(rows, self.elements, self.combos, self.org_lookup, self.tables.org_units_rows)
+        return rows
 
     @cached_property
     def quarantine(self) -> DataFrame:

@@ -41,9 +41,6 @@ merged_parsed AS (
                 THEN TRY_CAST(lastUpdated AS TIMESTAMP) END AS lastUpdated_ts
     FROM (SELECT * FROM valid UNION ALL SELECT * FROM delivery) m
 ),
-chain_input AS (
-    SELECT * FROM valid
-),
 latest_meta AS (
     SELECT * FROM metadata_exports ORDER BY snapshot_id DESC LIMIT 1
 ),
@@ -65,6 +62,9 @@ orgs AS (
 unit_names AS (
     SELECT DISTINCT id, name, level FROM org_units
 ),
+chain_input AS (
+    SELECT * FROM valid
+),
 resolved AS (
     SELECT v.*, e.dataElement_name, e.valueType, c.categoryOptionCombo_name,
            o.orgUnit_name, o.orgUnit_level, o.orgUnit_path

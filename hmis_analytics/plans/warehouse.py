@@ -4,10 +4,10 @@ Order of work:
 
 1. Side outputs: quarantine (its pass also counts records for the gate)
    and the three unresolved-record sets.
-2. The four dimensions.
-3. The flagged record chain is checkpointed once to the session's shared
-   checkpoint folder; the fact and every report read from it, so the
-   records are scanned and joined once.
+2. The dimensions.
+3. Meanwhile the flagged record chain is checkpointed once to the
+   session's shared checkpoint folder; the fact and every report read from
+   it, so the records are scanned and joined once.
 4. Gates run on the counts; a failed gate raises before the fact or any
    report is published. The contract report is written whatever it says.
 5. The fact (partitioned by health area, then month) and the reports.
@@ -18,6 +18,8 @@ dataset with its row count, counted while it was written.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -54,8 +56,19 @@ LAYOUT = {
 }
 
 
-def build_warehouse(spark: SparkSession, data_dir: str, output_dir: str, max_quarantine_rate: float = 0.10) -> DataFrame:
-    """Build and publish every dataset; returns (dataset, rows) or raises on a failed gate."""
+def build_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    max_quarantine_rate: float = 0.10,
+    parallel_writes: int = 4,
+) -> DataFrame:
+    """Build and publish every dataset; returns (dataset, rows) or raises on a failed gate.
+
+    Independent datasets are written by concurrent Spark jobs
+    (``parallel_writes`` at a time), so small reports do not wait for each
+    other; the cluster's scheduler shares the executors between them.
+    """
     out = output_dir.rstrip("/")
     ensure_checkpoint_dir(spark)
     tables = ExportTables(spark, data_dir)
@@ -65,50 +78,71 @@ def build_warehouse(spark: SparkSession, data_dir: str, output_dir: str, max_qua
     def put(name: str, df: DataFrame) -> None:
         counts[name] = write_counted(df, f"{out}/{LAYOUT[name]}")
 
-    # 1. Side outputs; the quarantine pass also counts every record.
-    seen = Observation()
-    records = chain.records.observe(
-        seen, F.count(F.lit(1)).alias("total"), F.count_if(ingest.missing_key()).alias("bad")
-    )
-    put("quarantined_rows", ingest.quarantined(records))
-    put("unresolved_elements", chain.unresolved_elements())
-    put("unresolved_combos", chain.unresolved_combos())
-    put("unresolved_org_units", chain.unresolved_org_units())
-
-    # 2. Dimensions.
-    put("dim_data_element", chain.elements)
-    put("dim_period", star.dim_period(chain.valid))
-    put("dim_program", star.dim_program(tables.programs))
-
-    # 3. One materialised pass over the records.
-    base = chain.flagged_hierarchy.checkpoint()
-    put("dim_org_unit", star.dim_org_unit(base))
-    fact = star.attach_programs(base, tables.programs).select(*FACT_COLUMNS)
-    fact_rows = fact.count()
-
-    # 4. Contract report (never blocks) and gates (block publishing).
-    put("contract_report", checks.contract_report(fact))
-    gates = checks.quality_gates(
-        spark, int(seen.get["bad"]), int(seen.get["total"]), fact_rows, max_quarantine_rate
-    )
-    write_table(gates, f"{out}/quality_gates")
-    checks.enforce(gates)
-
-    # 5. Publish the fact and the reports.
-    obs = Observation()
-    write_partitioned(fact.observe(obs, F.count(F.lit(1)).alias("rows")), f"{out}/{LAYOUT['fact_service_delivery']}", star.FACT_PARTITIONS)
-    counts["fact_service_delivery"] = int(obs.get["rows"])
-    completeness = quality.facility_completeness(base, tables.programs)
-    by_country = reports.country_completeness(completeness)
-    put("facility_completeness", completeness)
-    put("month_over_month_district", series.month_over_month(fact))
-    put("rolling_average_monthly", series.rolling_average(fact))
-    put("reporting_rate", reports.reporting_rate(fact))
-    put("top_underreporters", reports.top_underreporters(fact))
-    put("service_volumes", reports.service_volumes(fact))
-    put("country_completeness", by_country)
-    put("element_country_coverage", reports.element_country_coverage(fact))
-    put("low_completeness_countries", reports.low_completeness_countries(by_country))
+    def put_all(pool: ThreadPoolExecutor, datasets: dict) -> None:
+        for future in [pool.submit(put, name, df) for name, df in datasets.items()]:
+            future.result()
+
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        # 1-3. Side outputs and dimensions, while the records are materialised once.
+        seen = Observation()
+        records = chain.records.observe(
+            seen, F.count(F.lit(1)).alias("total"), F.count_if(ingest.missing_key()).alias("bad")
+        )
+        side = [
+            pool.submit(put, name, df)
+            for name, df in {
+                "quarantined_rows": ingest.quarantined(records),
+                "unresolved_elements": chain.unresolved_elements(),
+                "unresolved_combos": chain.unresolved_combos(),
+                "unresolved_org_units": chain.unresolved_org_units(),
+                "dim_data_element": chain.elements,
+                "dim_period": star.dim_period(chain.valid),
+                "dim_program": star.dim_program(tables.programs),
+            }.items()
+        ]
+        base = chain.flagged_hierarchy.checkpoint()
+        fact = star.attach_programs(base, tables.programs).select(*FACT_COLUMNS)
+        fact_rows = fact.count()
+        for future in side:
+            future.result()
+
+        # 4. Contract report (never blocks) and gates (block publishing).
+        put("contract_report", checks.contract_report(fact))
+        gates = checks.quality_gates(
+            spark, int(seen.get["bad"]), int(seen.get["total"]), fact_rows, max_quarantine_rate
+        )
+        write_table(gates, f"{out}/quality_gates")
+        checks.enforce(gates)
+
+        # 5. Publish the fact and the reports.
+        def put_fact() -> None:
+            obs = Observation()
+            write_partitioned(
+                fact.observe(obs, F.count(F.lit(1)).alias("rows")),
+                f"{out}/{LAYOUT['fact_service_delivery']}",
+                star.FACT_PARTITIONS,
+            )
+            counts["fact_service_delivery"] = int(obs.get["rows"])
+
+        fact_write = pool.submit(put_fact)
+        completeness = quality.facility_completeness(base, tables.programs)
+        by_country = reports.country_completeness(completeness)
+        put_all(
+            pool,
+            {
+                "dim_org_unit": star.dim_org_unit(base),
+                "facility_completeness": completeness,
+                "month_over_month_district": series.month_over_month(fact),
+                "rolling_average_monthly": series.rolling_average(fact),
+                "reporting_rate": reports.reporting_rate(fact),
+                "top_underreporters": reports.top_underreporters(fact),
+                "service_volumes": reports.service_volumes(fact),
+                "country_completeness": by_country,
+                "element_country_coverage": reports.element_country_coverage(fact),
+                "low_completeness_countries": reports.low_completeness_countries(by_country),
+            },
+        )
+        fact_write.result()
 
     order = [n for n in LAYOUT if n != "contract_report"]
     return spark.createDataFrame([(n, counts[n]) for n in order], SUMMARY_SCHEMA)

@@ -48,12 +48,29 @@ def parse_number(raw: Column | str) -> Column:
     return F.when(raw.rlike(NUMBER_PATTERN), raw.try_cast("double"))
 
 
-def typed_value(raw: Column | str = "raw_value", value_type: Column | str = "valueType") -> Column:
-    """The record's value as a double under its element's value type."""
+# Parser of each value type; types not listed give a NULL typed value.
+DEFAULT_PARSERS = {
+    "BOOLEAN": parse_boolean,
+    "INTEGER_ZERO_OR_POSITIVE": parse_count,
+    "NUMBER": parse_number,
+    "PERCENTAGE": parse_number,
+}
+
+
+def typed_value(
+    raw: Column | str = "raw_value",
+    value_type: Column | str = "valueType",
+    parsers: dict | None = None,
+) -> Column:
+    """The record's value as a double under its element's value type.
+
+    ``parsers`` maps value types to parsers (text column to number column);
+    the default reads BOOLEAN, INTEGER_ZERO_OR_POSITIVE, NUMBER and
+    PERCENTAGE, so INTEGER, TRUE_ONLY and text types stay NULL.
+    """
     raw, vt = _col(raw), _col(value_type)
-    return (
-        F.when(vt == "BOOLEAN", parse_boolean(raw))
-        .when(vt == "INTEGER_ZERO_OR_POSITIVE", parse_count(raw).cast("double"))
-        .when(vt.isin("NUMBER", "PERCENTAGE"), parse_number(raw))
-        .cast("double")
-    )
+    expr = None
+    for kind, parse in (parsers or DEFAULT_PARSERS).items():
+        value = parse(raw).cast("double")
+        expr = F.when(vt == kind, value) if expr is None else expr.when(vt == kind, value)
+    return (expr if expr is not None else F.lit(None)).cast("double")

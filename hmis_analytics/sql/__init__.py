@@ -38,7 +38,29 @@ def check_sql(job: str) -> str:
     return stages.rstrip() + joiner + body
 
 
+def build_warehouse_sql() -> str:
+    """Row counts the warehouse build reports for its published datasets."""
+    from hmis_analytics.plans.warehouse import LAYOUT
+
+    return warehouse_summary_sql([d for d in LAYOUT if d != "contract_report"])
+
+
+def _as_subquery(job: str) -> str:
+    body = _read(f"{job}.sql").strip()
+    return body if body[:6].upper() == "SELECT" else "WITH " + body
+
+
+def warehouse_summary_sql(datasets: list[str]) -> str:
+    """Row count of each published dataset, from the datasets' own check SQL."""
+    counts = "\nUNION ALL\n".join(
+        f"SELECT '{d}' AS dataset, (SELECT count(*) FROM ({_as_subquery(d)})) AS rows" for d in datasets
+    )
+    return _read("stages.sql").rstrip() + "\n" + counts
+
+
 def check_queries() -> dict[str, str]:
-    """Check SQL of every job that has a ``.sql`` file."""
+    """Check SQL of every job that has a ``.sql`` file, and of the warehouse summary."""
     jobs = sorted(p.name[:-4] for p in _HERE.iterdir() if p.name.endswith(".sql") and p.name != "stages.sql")
-    return {j: check_sql(j) for j in jobs}
+    queries = {j: check_sql(j) for j in jobs}
+    queries["build_warehouse"] = build_warehouse_sql()
+    return queries

@@ -143,3 +143,28 @@ def test_approximate_distinct_facilities(spark, small_dir):
             assert r["approx_facilities"] == r["exact"]
         else:
             assert abs(r["approx_facilities"] - r["exact"]) <= 0.05 * r["exact"]
+
+
+def test_no_job_plan_leaves_the_jvm_or_pairs_all_rows(spark, small_dir):
+    skip = {"build_warehouse", "resumable_ingest", "incremental_load", "upsert_updates", "quality_gates", "fact_round_trip",
+            "fact_service_delivery", "contract_report", "ancestors_from_parents", "ingest_exports", "quarantined_rows",
+            "unresolved_elements", "unresolved_combos", "unresolved_org_units"}
+    names = [n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
+             and getattr(jobs, n).__module__ == jobs.__name__ and n not in skip]
+    for name in names:
+        plan = plan_text(getattr(jobs, name)(spark, small_dir))
+        for bad in ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]:
+            assert bad not in plan, (name, bad)
+
+
+def test_approximate_lag_quantiles(spark, small_dir):
+    from hmis_analytics.operators import quality
+
+    flagged = quality.with_reporting_lag(RecordChain(ExportTables(spark, small_dir)).hierarchy)
+    exact = {}
+    for r in flagged.where(F.col("days_since_period_end").isNotNull()).select("country_name", "days_since_period_end").collect():
+        exact.setdefault(r[0], []).append(r[1])
+    for row in approx.lag_quantiles(flagged).collect():
+        vals = exact[row["country_name"]]
+        assert row["n"] == len(vals)
+        assert within_rank(vals, 0.5, row["p50"]) and within_rank(vals, 0.9, row["p90"])

@@ -562,3 +562,16 @@ def resumable_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     target = new_run_dir(spark, "resumable")
     run(spark, t.data_values, t.value_exports, target)
     return committed_rows(spark, target, "valid")
+
+
+def completeness_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-month rolling mean of each country's completeness."""
+    from hmis_analytics.operators import series
+
+    return series.completeness_trend(reports.country_completeness(_completeness(_chain(spark, data_dir))))
+
+
+def data_entry_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records, reporting units and late share per data-entry user and month."""
+    rows = quality.with_quality_flags(quality.with_reporting_lag(_chain(spark, data_dir).valid))
+    return quality.data_entry_activity(rows)

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A few short text columns per row: 2M rows stay well under 200 MB.
-MAX_BROADCAST_ROWS = 2_000_000
+# A few short text columns per row: 500k rows stay around 50 MB per executor.
+MAX_BROADCAST_ROWS = 500_000
 
 
 def bounded(df: DataFrame) -> DataFrame:

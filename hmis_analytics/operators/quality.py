@@ -160,3 +160,21 @@ def element_value_profile(typed_rows: DataFrame) -> DataFrame:
         F.max(tv).alias("max_value"),
         F.avg(tv).alias("mean_value"),
     )
+
+
+def data_entry_activity(flagged: DataFrame) -> DataFrame:
+    """Per data-entry user (case folded) and month: records, units, late share.
+
+    User names arrive in mixed case for one account, so they are grouped
+    by their lower-case form; a NULL user is a group of its own.
+    """
+    return (
+        flagged.withColumns({"user": F.lower("storedBy"), "year_month": year_month_label("period_start")})
+        .groupBy("user", "year_month")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count_distinct("orgUnit_uid").alias("units"),
+            F.count_if("is_late_reported").alias("late_records"),
+        )
+        .withColumn("late_percent", percent(F.col("late_records"), F.col("records")))
+    )

@@ -130,3 +130,19 @@ def anomaly_summary(flagged: DataFrame, min_history: int = 6) -> DataFrame:
         F.count_if("is_anomaly").alias("anomalies"),
         F.count_if(F.col("hist_points") >= min_history).alias("checked"),
     )
+
+
+def completeness_trend(by_country: DataFrame) -> DataFrame:
+    """Three-month rolling mean of each country's mean completeness (exact months only)."""
+    from hmis_analytics.functions import is_exact_month
+
+    rows = by_country.where(is_exact_month("period")).withColumn(
+        "_m", F.substring("period", 1, 4).cast("int") * 12 + F.substring("period", 5, 2).cast("int") - 1
+    )
+    w = Window.partitionBy("country_name").orderBy("_m").rangeBetween(-2, 0)
+    return rows.select(
+        "country_name",
+        "period",
+        "avg_completeness_percent",
+        F.avg("avg_completeness_percent").over(w).alias("rolling_3m_completeness"),
+    )

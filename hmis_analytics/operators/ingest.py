@@ -171,7 +171,3 @@ def export_document_stats(value_exports: DataFrame, *record_tables: DataFrame) -
         F.coalesce("quarantined", F.lit(0)).cast("long").alias("quarantined"),
         "corrupt_envelope",
     )
-
-
-def with_update_time(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("lastUpdated_ts", parse_update_time("lastUpdated"))

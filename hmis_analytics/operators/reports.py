@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hmis_analytics.functions import is_exact_month, mean_of_tenths, percent, quarter_label, year_month_label
+from hmis_analytics.functions import mean_of_tenths, percent, quarter_label, year_month_label
 from hmis_analytics.operators.joins import bounded, broadcast_if_small
 from hmis_analytics.operators.metadata import element_entries
 
@@ -263,7 +263,3 @@ def late_reporting_share(flagged: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"), F.count_if("is_late_reported").alias("late_rows"))
         .withColumn("late_percent", percent(F.col("late_rows"), F.col("rows")))
     )
-
-
-def exact_month_rows(df: DataFrame) -> DataFrame:
-    return df.where(is_exact_month("period"))

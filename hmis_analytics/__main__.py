@@ -41,7 +41,11 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     if args.command == "list":
-        print("\n".join(_job_names()))
+        from hmis_analytics import jobs
+
+        for name in _job_names():
+            doc = (getattr(jobs, name).__doc__ or "").strip().split("\n")[0]
+            print(f"{name}\t{doc}")
         return 0
 
     from pyspark.sql import SparkSession

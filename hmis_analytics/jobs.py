@@ -10,8 +10,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hmis_analytics.operators import hierarchy, ingest, metadata, quality, reports, star
+from hmis_analytics.operators import (
+    approx,
+    checks,
+    dedup,
+    drift,
+    gaps,
+    hierarchy,
+    ingest,
+    metadata,
+    quality,
+    reports,
+    series,
+    star,
+)
+from hmis_analytics.plans import incremental
 from hmis_analytics.plans.chain import RecordChain
+from hmis_analytics.plans.incremental import incremental_fact_load
+from hmis_analytics.plans.publish import publish_fact, read_fact, write_fact
+from hmis_analytics.plans.resumable import committed_rows
+from hmis_analytics.plans.resumable import resumable_ingest as run_resumable_ingest
+from hmis_analytics.plans.warehouse import build_warehouse as build
+from hmis_analytics.session import new_run_dir
+from hmis_analytics.sources.sinks import write_table
 from hmis_analytics.sources.tables import ExportTables
 
 
@@ -24,9 +45,6 @@ def _chain(spark: SparkSession, data_dir: str) -> RecordChain:
 
 def ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid observation records; the quarantine is written as a side output."""
-    from hmis_analytics.session import new_run_dir
-    from hmis_analytics.sources.sinks import write_table
-
     chain = _chain(spark, data_dir)
     write_table(chain.quarantine, f"{new_run_dir(spark, 'ingest')}/quarantine/schema_violations")
     return chain.valid
@@ -34,9 +52,6 @@ def ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records missing the element, period or org unit, written as a table."""
-    from hmis_analytics.session import new_run_dir
-    from hmis_analytics.sources.sinks import write_table
-
     path = f"{new_run_dir(spark, 'quarantine')}/quarantine/schema_violations"
     chain = _chain(spark, data_dir)
     write_table(chain.quarantine, path)
@@ -44,11 +59,13 @@ def quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of ingest counts: records read, quarantined and valid, and the sizes of the other inputs."""
     t = ExportTables(spark, data_dir)
     return ingest.ingest_stats(t.data_values, t.value_exports, t.org_units, t.metadata_exports, t.programs)
 
 
 def export_document_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export document: records carried, records quarantined, and whether its envelope is corrupt."""
     t = ExportTables(spark, data_dir)
     return ingest.export_document_stats(t.value_exports, t.data_values, t.value_updates)
 
@@ -57,43 +74,48 @@ def export_document_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def element_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (UID, name, value type) of the data elements in the latest metadata snapshot."""
     return metadata.element_lookup(ExportTables(spark, data_dir).metadata_exports)
 
 
 def combo_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (UID, name) of the category option combos in the latest metadata snapshot."""
     return metadata.combo_lookup(ExportTables(spark, data_dir).metadata_exports)
 
 
 def org_unit_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (UID, name, level, path) of the organisation tree."""
     return metadata.org_unit_lookup(ExportTables(spark, data_dir).org_units)
 
 
 def resolve_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid records with element, option-combo and org-unit attributes attached; unresolved records kept."""
     return _chain(spark, data_dir).resolved
 
 
 def _side_output(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    from hmis_analytics.session import new_run_dir
-    from hmis_analytics.sources.sinks import write_table
-
     path = f"{new_run_dir(spark, 'unresolved')}/unresolved/{name}"
     write_table(df, path)
     return spark.read.schema(df.schema).parquet(path)
 
 
 def unresolved_elements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid records whose data element is unknown, written as a side output and read back."""
     return _side_output(spark, _chain(spark, data_dir).unresolved_elements(), "data_elements")
 
 
 def unresolved_combos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid records whose option combo is unknown or NULL, written as a side output and read back."""
     return _side_output(spark, _chain(spark, data_dir).unresolved_combos(), "category_option_combos")
 
 
 def unresolved_org_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid records whose org unit is not in the tree, written as a side output and read back."""
     return _side_output(spark, _chain(spark, data_dir).unresolved_org_units(), "org_units")
 
 
 def unresolved_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of valid records with an unknown element, option combo and org unit."""
     c = _chain(spark, data_dir)
     return metadata.unresolved_stats(c.valid, c.elements, c.combos, c.org_lookup, c.tables.org_units_rows)
 
@@ -102,14 +124,17 @@ def unresolved_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def org_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolved records with country, region, district and facility from the unit's path."""
     return _chain(spark, data_dir).hierarchy
 
 
 def typed_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolved records with the text value parsed under the element's value type."""
     return _chain(spark, data_dir).typed
 
 
 def reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid records with month bounds, parsed update time and days after the period end."""
     rows = quality.with_reporting_lag(_chain(spark, data_dir).valid)
     return rows.select(
         "export_id",
@@ -128,6 +153,7 @@ def reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid records flagged late (over 60 days), explicitly zero, or missing a value."""
     rows = quality.with_quality_flags(quality.with_reporting_lag(_chain(spark, data_dir).valid))
     return rows.select(
         "export_id",
@@ -145,6 +171,7 @@ def quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expected_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per programme country text, the distinct elements its programmes expect."""
     return quality.expected_indicators(ExportTables(spark, data_dir).programs)
 
 
@@ -153,27 +180,33 @@ def _completeness(chain: RecordChain) -> DataFrame:
 
 
 def facility_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed values reported per unit and period against the indicators the country expects."""
     return _completeness(_chain(spark, data_dir))
 
 
 def facility_completeness_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completeness over distinct expected elements only, so never above 100 percent."""
     c = _chain(spark, data_dir)
     return quality.facility_completeness_strict(c.typed_hierarchy, c.tables.programs)
 
 
 def unparseable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-missing values of a parsed value type that do not parse."""
     return quality.unparseable_values(_chain(spark, data_dir).typed)
 
 
 def invalid_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Period texts that are not exactly yyyyMM, with row counts and the month they are read as."""
     return quality.invalid_periods(_chain(spark, data_dir).valid)
 
 
 def percentage_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentage values below 0 or above 100."""
     return quality.percentage_out_of_range(_chain(spark, data_dir).typed)
 
 
 def element_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per element: rows, typed values, zeros, missing values and the typed range and mean."""
     return quality.element_value_profile(_chain(spark, data_dir).typed)
 
 
@@ -181,34 +214,38 @@ def element_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_data_element(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data-element dimension: the element lookup of the latest snapshot."""
     return metadata.element_lookup(ExportTables(spark, data_dir).metadata_exports)
 
 
 def dim_org_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Org-unit dimension of the units seen in the records, with their geography names."""
     return star.dim_org_unit(_chain(spark, data_dir).hierarchy)
 
 
 def dim_org_unit_from_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Org-unit dimension of the whole tree, including units that never report."""
     t = ExportTables(spark, data_dir)
     return hierarchy.dim_org_unit_from_tree(t.org_units, t.org_units_rows)
 
 
 def dim_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Period dimension: each observed period with month bounds and calendar labels."""
     return star.dim_period(_chain(spark, data_dir).valid)
 
 
 def dim_program(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Programme dimension: one row per programme row with its element list."""
     return star.dim_program(ExportTables(spark, data_dir).programs)
 
 
 def program_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Programme-to-element bridge: one row per listed element."""
     return quality.program_bridge(ExportTables(spark, data_dir).programs)
 
 
 def fact_service_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide fact, written partitioned by health area then month, read back."""
-    from hmis_analytics.plans.publish import publish_fact
-
     return publish_fact(_chain(spark, data_dir).fact)
 
 
@@ -216,56 +253,69 @@ def fact_service_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def service_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of typed values per health area and quarter."""
     return reports.service_volumes(_chain(spark, data_dir).fact)
 
 
 def service_volumes_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of typed values per country, health area and quarter."""
     return reports.service_volumes_by_country(_chain(spark, data_dir).fact)
 
 
 def service_volumes_additive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Service volume per health area and quarter over additive (SUM) elements only."""
     c = _chain(spark, data_dir)
     return reports.service_volumes_additive(c.fact, c.tables.metadata_exports)
 
 
 def zero_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows with a zero value per health area and reporting unit."""
     return reports.zero_counts(_chain(spark, data_dir).fact)
 
 
 def zero_periods_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct periods with a zero value per health area and reporting unit."""
     return reports.zero_periods_distinct(_chain(spark, data_dir).fact)
 
 
 def top_underreporters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per health area, the units with the five highest zero counts, ties included."""
     return reports.top_underreporters(_chain(spark, data_dir).fact)
 
 
 def reporting_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country and period, units that reported against level-4 units seen in the country."""
     return reports.reporting_rate(_chain(spark, data_dir).fact)
 
 
 def district_reporting_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per district and period, units that reported against level-4 units seen in the district."""
     return reports.district_reporting_rate(_chain(spark, data_dir).fact)
 
 
 def reporting_rate_from_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reporting rate with expected facilities taken from the organisation tree."""
     c = _chain(spark, data_dir)
     return reports.reporting_rate_from_tree(c.fact, c.tables.org_units, c.tables.org_units_rows)
 
 
 def country_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean facility completeness per country and period."""
     return reports.country_completeness(_completeness(_chain(spark, data_dir)))
 
 
 def low_completeness_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries below 80 percent mean completeness in at least three periods."""
     return reports.low_completeness_countries(reports.country_completeness(_completeness(_chain(spark, data_dir))))
 
 
 def country_completeness_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank of each country's mean completeness within its period."""
     return reports.country_completeness_rank(reports.country_completeness(_completeness(_chain(spark, data_dir))))
 
 
 def completeness_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean completeness per period rolled up by district, region and country."""
     c = _chain(spark, data_dir)
     return reports.completeness_rollup(_completeness(c), c.tables.org_units, c.tables.org_units_rows)
 
@@ -282,10 +332,12 @@ def facility_completeness_resolved(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def element_country_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every element and country of the fact, whether any record exists (long form)."""
     return reports.element_country_coverage(_chain(spark, data_dir).fact)
 
 
 def late_reporting_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of records reported over 60 days late, per country and month."""
     return reports.late_reporting_share(_chain(spark, data_dir).flagged_hierarchy)
 
 
@@ -293,26 +345,22 @@ def late_reporting_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    from hmis_analytics.operators import dedup
-
+    """Current value of each observation key: latest update, then greatest value, then first export."""
     return dedup.latest_values(_chain(spark, data_dir).valid)
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    from hmis_analytics.operators import dedup
-
+    """Observation keys with two or more records, with their distinct values and exports."""
     return dedup.duplicate_keys(_chain(spark, data_dir).valid)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    from hmis_analytics.operators import dedup
-
+    """Records that occur more than once with every column equal."""
     return dedup.exact_duplicates(_chain(spark, data_dir).valid)
 
 
 def service_volumes_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
-    from hmis_analytics.operators import dedup
-
+    """Service volume per health area and quarter over current values only."""
     tables = ExportTables(spark, data_dir)
     current = dedup.latest_rows(RecordChain(tables).valid)
     return reports.service_volumes(RecordChain(tables, valid=current).fact)
@@ -324,11 +372,6 @@ def _delivery(tables: ExportTables) -> DataFrame:
 
 def upsert_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current values after merging the later delivery into a current-values table."""
-    from hmis_analytics.operators import dedup
-    from hmis_analytics.plans import incremental
-    from hmis_analytics.session import new_run_dir
-    from hmis_analytics.sources.sinks import write_table
-
     tables = ExportTables(spark, data_dir)
     run = new_run_dir(spark, "upsert")
     schema = incremental.key_month(dedup.latest_rows(RecordChain(tables).valid)).schema
@@ -339,17 +382,13 @@ def upsert_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    from hmis_analytics.plans import incremental
-
+    """Each month of the later delivery labelled new, changed or unchanged."""
     tables = ExportTables(spark, data_dir)
     return incremental.month_changes(RecordChain(tables).valid, _delivery(tables))
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the later delivery into a current-values fact, rewriting changed months only."""
-    from hmis_analytics.plans.incremental import incremental_fact_load
-    from hmis_analytics.session import new_run_dir
-
     return incremental_fact_load(spark, ExportTables(spark, data_dir), new_run_dir(spark, "incremental"))
 
 
@@ -357,20 +396,17 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metadata_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    from hmis_analytics.operators import drift
-
+    """Data elements added, removed or changed between the two latest snapshots."""
     return drift.metadata_drift(ExportTables(spark, data_dir).metadata_exports)
 
 
 def combo_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    from hmis_analytics.operators import drift
-
+    """Option combos added, removed or renamed between the two latest snapshots."""
     return drift.combo_drift(ExportTables(spark, data_dir).metadata_exports)
 
 
 def metadata_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    from hmis_analytics.operators import drift
-
+    """Element UIDs with two or more entries within one snapshot."""
     return drift.metadata_duplicates(ExportTables(spark, data_dir).metadata_exports)
 
 
@@ -378,44 +414,37 @@ def metadata_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_over_month_district(spark: SparkSession, data_dir: str) -> DataFrame:
-    from hmis_analytics.operators import series
-
+    """Change of each element's monthly district total against the previous calendar month."""
     return series.month_over_month(_chain(spark, data_dir).fact)
 
 
 def rolling_average_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    from hmis_analytics.operators import series
-
+    """Three-calendar-month rolling mean of each unit's monthly element totals."""
     return series.rolling_average(_chain(spark, data_dir).fact)
 
 
 def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    from hmis_analytics.operators import series
-
+    """Change of each element's monthly country total against the same month a year before."""
     return series.year_over_year(_chain(spark, data_dir).fact)
 
 
 def cumulative_year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    from hmis_analytics.operators import series
-
+    """Monthly and year-to-date volume per country and health area."""
     return series.year_to_date(_chain(spark, data_dir).fact)
 
 
 def reporting_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    from hmis_analytics.operators import series
-
+    """Three-month rolling mean of each country's reporting rate."""
     return series.rate_trend(reports.reporting_rate(_chain(spark, data_dir).fact))
 
 
 def anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    from hmis_analytics.operators import series
-
+    """Monthly unit-element totals more than three deviations from their previous twelve months."""
     return series.anomalies(_chain(spark, data_dir).fact)
 
 
 def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    from hmis_analytics.operators import series
-
+    """Points, anomalies and checked points per element and month."""
     return series.anomaly_summary(series.anomalies(_chain(spark, data_dir).fact))
 
 
@@ -423,58 +452,53 @@ def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    from hmis_analytics.operators import gaps
-
+    """Facility-months of the observed span with no record at all."""
     c = _chain(spark, data_dir)
     return gaps.missing_reports(c.valid, c.tables.org_units)
 
 
 def consecutive_missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    from hmis_analytics.operators import gaps
-
+    """Runs of three or more consecutive months a facility sent nothing."""
     c = _chain(spark, data_dir)
     return gaps.consecutive_missing_months(gaps.missing_reports(c.valid, c.tables.org_units))
 
 
 def first_last_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    from hmis_analytics.operators import gaps
-
+    """Per reporting unit: first and last month, months reported and rows."""
     return gaps.first_last_report(_chain(spark, data_dir).valid)
 
 
 def silent_elements(spark: SparkSession, data_dir: str) -> DataFrame:
-    from hmis_analytics.operators import gaps
-
+    """Elements of the latest snapshot that no record reports."""
     c = _chain(spark, data_dir)
     return gaps.silent_elements(c.tables.metadata_exports, c.valid)
 
 
 def missing_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    from hmis_analytics.operators import gaps
-
+    """Expected elements a country reported no typed value for in one of its months."""
     c = _chain(spark, data_dir)
     return gaps.missing_indicators(c.fact, c.tables.programs)
 
 
 def program_country_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    from hmis_analytics.operators import gaps
-
+    """Programmes whose country text names no country of the tree."""
     t = ExportTables(spark, data_dir)
     return gaps.program_country_mismatch(t.programs, t.org_units, t.org_units_rows)
 
 
 def element_program_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    from hmis_analytics.operators import gaps
-
+    """Elements listed by two or more programmes of one country."""
     return gaps.element_program_overlap(ExportTables(spark, data_dir).programs)
 
 
 def org_tree_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units of the tree whose name, level, path or parent are missing or inconsistent."""
     t = ExportTables(spark, data_dir)
     return hierarchy.org_tree_validation(t.org_units, t.org_units_rows)
 
 
 def ancestors_from_parents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unit's ancestry rebuilt from parent links, compared with its stored path."""
     t = ExportTables(spark, data_dir)
     return hierarchy.ancestors_from_parents(t.org_units, t.org_units_rows)
 
@@ -483,20 +507,17 @@ def ancestors_from_parents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    from hmis_analytics.operators import approx
-
+    """Approximate median and 90th percentile of the reporting lag per country."""
     return approx.lag_quantiles(quality.with_reporting_lag(_chain(spark, data_dir).hierarchy))
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    from hmis_analytics.operators import approx
-
+    """Approximate quartiles of the typed values of each element."""
     return approx.value_quantiles(_chain(spark, data_dir).typed)
 
 
 def approx_reporting_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    from hmis_analytics.operators import approx
-
+    """Approximate distinct reporting units per country and month."""
     return approx.reporting_facilities_sketch(_chain(spark, data_dir).fact)
 
 
@@ -505,10 +526,6 @@ def approx_reporting_facilities(spark: SparkSession, data_dir: str) -> DataFrame
 
 def contract_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contract report of the fact, written as a table and read back."""
-    from hmis_analytics.operators import checks
-    from hmis_analytics.session import new_run_dir
-    from hmis_analytics.sources.sinks import write_table
-
     report = checks.contract_report(_chain(spark, data_dir).fact)
     path = f"{new_run_dir(spark, 'contract')}/contract_report"
     write_table(report, path)
@@ -516,15 +533,12 @@ def contract_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contract_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    from hmis_analytics.operators import checks
-
+    """Declared against actual types of the fact's contract columns."""
     return checks.contract_types(_chain(spark, data_dir).fact)
 
 
 def quality_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run gates; raises if one fails, else returns the gate rows."""
-    from hmis_analytics.operators import checks
-
     c = _chain(spark, data_dir)
     stats = ingest.ingest_stats(
         c.tables.data_values, c.tables.value_exports, c.tables.org_units, c.tables.metadata_exports, c.tables.programs
@@ -536,9 +550,6 @@ def quality_gates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_round_trip(spark: SparkSession, data_dir: str, health_area: str = "Malaria", year_month: str = "2024-03") -> DataFrame:
     """Write the partitioned fact, then read back one health area and month."""
-    from hmis_analytics.plans.publish import read_fact, write_fact
-    from hmis_analytics.session import new_run_dir
-
     fact = _chain(spark, data_dir).fact
     path = f"{new_run_dir(spark, 'fact')}/fact_service_delivery"
     write_fact(fact, path)
@@ -547,27 +558,19 @@ def fact_round_trip(spark: SparkSession, data_dir: str, health_area: str = "Mala
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job into a fresh output folder; returns (dataset, rows)."""
-    from hmis_analytics.plans.warehouse import build_warehouse as build
-    from hmis_analytics.session import new_run_dir
-
     return build(spark, data_dir, new_run_dir(spark, "warehouse"))
 
 
 def resumable_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest documents in landing order with committed batches; returns the valid rows."""
-    from hmis_analytics.plans.resumable import committed_rows, resumable_ingest as run
-    from hmis_analytics.session import new_run_dir
-
     t = ExportTables(spark, data_dir)
     target = new_run_dir(spark, "resumable")
-    run(spark, t.data_values, t.value_exports, target)
+    run_resumable_ingest(spark, t.data_values, t.value_exports, target)
     return committed_rows(spark, target, "valid")
 
 
 def completeness_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-month rolling mean of each country's completeness."""
-    from hmis_analytics.operators import series
-
     return series.completeness_trend(reports.country_completeness(_completeness(_chain(spark, data_dir))))
 
 

@@ -55,11 +55,35 @@ def duck_rows(con, sql: str, columns: list[str]):
     return [tuple(r[i] for i in idx) for r in rel.fetchall()]
 
 
+def _close(a, b, rel: float = 1e-9) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def _pair_close(only_left: list, only_right: list):
+    """Drop pairs of leftover rows that agree up to float rounding."""
+    rest = list(only_right)
+    unmatched = []
+    for row in only_left:
+        hit = next((i for i, other in enumerate(rest) if _close(row, other)), None)
+        if hit is None:
+            unmatched.append(row)
+        else:
+            rest.pop(hit)
+    return unmatched, rest
+
+
 def diff(spark_df, con, sql: str, limit: int = 5):
-    """Rows only in Spark and rows only in DuckDB (up to ``limit`` each)."""
+    """Rows only in Spark and rows only in DuckDB (up to ``limit`` each).
+
+    Rows are compared as bags; floats agree when they are equal after
+    rounding or, for the rows left over, within a relative 1e-9.
+    """
     cols = spark_df.columns
     left = bag(spark_df.collect())
     right = bag(duck_rows(con, sql, cols))
-    only_left = list((left - right).elements())
-    only_right = list((right - left).elements())
+    only_left, only_right = _pair_close(list((left - right).elements()), list((right - left).elements()))
     return only_left[:limit], only_right[:limit], len(only_left), len(only_right), sum(left.values())

@@ -7,7 +7,7 @@ from hmis_analytics.__main__ import main
 
 def test_list_and_run(spark, small_dir, scratch, capsys):
     assert main(["list"]) == 0
-    assert "service_volumes" in capsys.readouterr().out.split()
+    assert "service_volumes" in [line.split("\t")[0] for line in capsys.readouterr().out.splitlines()]
     assert main(["run", "service_volumes", "--data-dir", small_dir, "--output-dir", scratch]) == 0
     assert spark.read.parquet(f"{scratch}/service_volumes").count() > 0
     assert main(["run", "no_such_job", "--data-dir", small_dir, "--output-dir", scratch]) == 1

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hmis_analytics.functions.columns import as_column
+
 # Four ASCII digits, then a month 01 to 12.
 MONTH_PATTERN = r"\A[0-9]{4}(0[1-9]|1[0-2])\z"
 
@@ -12,18 +14,15 @@ MONTH_PATTERN = r"\A[0-9]{4}(0[1-9]|1[0-2])\z"
 UPDATE_TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
 
 def is_exact_month(period: Column | str) -> Column:
     """True if the whole text is ``yyyyMM`` with a month 01 to 12."""
-    return F.coalesce(_col(period).rlike(MONTH_PATTERN), F.lit(False))
+    return F.coalesce(as_column(period).rlike(MONTH_PATTERN), F.lit(False))
 
 
 def period_start(period: Column | str) -> Column:
     """First day of the month named by the first six characters, else NULL."""
-    head = F.substring(_col(period), 1, 6)
+    head = F.substring(as_column(period), 1, 6)
     return F.when(
         head.rlike(MONTH_PATTERN),
         F.make_date(head.substr(1, 4).cast("int"), head.substr(5, 2).cast("int"), F.lit(1)),
@@ -31,21 +30,21 @@ def period_start(period: Column | str) -> Column:
 
 
 def period_end(start: Column | str) -> Column:
-    return F.last_day(_col(start))
+    return F.last_day(as_column(start))
 
 
 def parse_update_time(text: Column | str) -> Column:
     """The text as a timestamp if it has the expected shape and is a real time."""
-    text = _col(text)
+    text = as_column(text)
     return F.when(text.rlike(UPDATE_TIME_PATTERN), text.try_cast("timestamp"))
 
 
 def year_month_label(start: Column | str) -> Column:
-    return F.date_format(_col(start), "yyyy-MM")
+    return F.date_format(as_column(start), "yyyy-MM")
 
 
 def quarter_label(start: Column | str) -> Column:
-    start = _col(start)
+    start = as_column(start)
     return F.when(
         start.isNotNull(),
         F.concat(F.date_format(start, "yyyy"), F.lit("-Q"), F.quarter(start).cast("string")),
@@ -54,11 +53,11 @@ def quarter_label(start: Column | str) -> Column:
 
 def month_index(start: Column | str) -> Column:
     """Months since year 0, so that calendar neighbours differ by one."""
-    start = _col(start)
+    start = as_column(start)
     return F.year(start) * 12 + F.month(start) - 1
 
 
 def month_index_of_label(year_month: Column | str) -> Column:
     """The month index of a ``yyyy-MM`` label."""
-    ym = _col(year_month)
+    ym = as_column(year_month)
     return ym.substr(1, 4).cast("int") * 12 + ym.substr(6, 2).cast("int") - 1

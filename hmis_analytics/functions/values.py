@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hmis_analytics.functions.columns import as_column
+
 # Texts read as true and as false for BOOLEAN elements.
 TRUE_TEXTS = ["true", "True", "1"]
 FALSE_TEXTS = ["false", "False", "0"]
@@ -20,31 +22,28 @@ NUMBER_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?\z"
 PARSED_TYPES = ["BOOLEAN", "INTEGER_ZERO_OR_POSITIVE", "NUMBER", "PERCENTAGE"]
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
 
 def followup_flag(text: Column | str) -> Column:
     """``true``/``false`` in any letter case; anything else is NULL."""
-    lowered = F.lower(_col(text))
+    lowered = F.lower(as_column(text))
     return F.when(lowered == "true", F.lit(True)).when(lowered == "false", F.lit(False))
 
 
 def parse_boolean(raw: Column | str) -> Column:
     """1.0 for a true text, 0.0 for a false text, else NULL."""
-    raw = _col(raw)
+    raw = as_column(raw)
     return F.when(raw.isin(TRUE_TEXTS), F.lit(1.0)).when(raw.isin(FALSE_TEXTS), F.lit(0.0))
 
 
 def parse_count(raw: Column | str) -> Column:
     """ASCII digits only, as a 32-bit integer; overflow gives NULL."""
-    raw = _col(raw)
+    raw = as_column(raw)
     return F.when(raw.rlike(COUNT_PATTERN), raw.try_cast("int"))
 
 
 def parse_number(raw: Column | str) -> Column:
     """Optional minus, digits, optional dot and digits, as a double."""
-    raw = _col(raw)
+    raw = as_column(raw)
     return F.when(raw.rlike(NUMBER_PATTERN), raw.try_cast("double"))
 
 
@@ -68,7 +67,7 @@ def typed_value(
     the default reads BOOLEAN, INTEGER_ZERO_OR_POSITIVE, NUMBER and
     PERCENTAGE, so INTEGER, TRUE_ONLY and text types stay NULL.
     """
-    raw, vt = _col(raw), _col(value_type)
+    raw, vt = as_column(raw), as_column(value_type)
     expr = None
     for kind, parse in (parsers or DEFAULT_PARSERS).items():
         value = parse(raw).cast("double")

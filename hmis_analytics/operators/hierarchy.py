@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hmis_analytics.functions.values import _col
+from hmis_analytics.functions.columns import as_column
 from hmis_analytics.operators.joins import broadcast_if_small
 from hmis_analytics.operators.metadata import org_unit_lookup
 from hmis_analytics.session import ensure_checkpoint_dir
@@ -33,7 +33,7 @@ GEO_COLUMNS = [
 
 
 def path_item(path, item: int):
-    return F.try_element_at(F.split(_col(path), "/"), F.lit(item))
+    return F.try_element_at(F.split(as_column(path), "/"), F.lit(item))
 
 
 def unit_names(org_units: DataFrame) -> DataFrame:

@@ -578,3 +578,8 @@ def data_entry_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, reporting units and late share per data-entry user and month."""
     rows = quality.with_quality_flags(quality.with_reporting_lag(_chain(spark, data_dir).valid))
     return quality.data_entry_activity(rows)
+
+
+def element_reporting_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country, element and period, the share of the country's facilities that reported it."""
+    return reports.element_reporting_rate(_chain(spark, data_dir).fact)

@@ -121,6 +121,32 @@ def district_reporting_rate(fact: DataFrame) -> DataFrame:
     return reporting_rate_by(fact, "district_uid")
 
 
+def element_reporting_rate(fact: DataFrame) -> DataFrame:
+    """Per country, element and period: units with a typed value against the country's facilities.
+
+    The expected count is the same as in :func:`reporting_rate` (level-4 units
+    seen in the country), so the rates of one country share a denominator.
+    """
+    reported = (
+        fact.where(_tv().isNotNull())
+        .groupBy("country_name", "dataElement_uid", "period")
+        .agg(F.count_distinct("orgUnit_uid").alias("reporting_units"))
+    )
+    expected = (
+        fact.where(F.col("facility_level") == 4)
+        .groupBy(F.col("country_name").alias("_key"))
+        .agg(F.count_distinct("orgUnit_uid").alias("expected_facilities"))
+    )
+    return reported.join(expected, reported["country_name"] == expected["_key"], "left").select(
+        "country_name",
+        "dataElement_uid",
+        "period",
+        "reporting_units",
+        "expected_facilities",
+        percent(F.col("reporting_units"), F.col("expected_facilities")).alias("element_rate_percent"),
+    )
+
+
 def reporting_rate_from_tree(fact: DataFrame, org_units: DataFrame, org_units_rows: int) -> DataFrame:
     """Reporting rate with expected facilities taken from the organisation tree."""
     countries = org_units.where(F.col("level") == 1).select(

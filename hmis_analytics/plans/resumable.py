@@ -8,6 +8,11 @@ continues after the last committed document. Replaying a batch rewrites
 the same ``batch=<n>`` folders, and readers see only committed batches, so
 a stop at any moment loses and repeats nothing. Records whose document has
 no envelope form one last batch.
+
+A batch's documents are found with a distributed top-k in landing order
+and checkpointed; records are picked with a broadcast semi-join against
+those (at most ``docs_per_batch``) ids, so only the batch's last document,
+the commit watermark, reaches the driver.
 """
 
 from __future__ import annotations
@@ -18,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType, TimestampType
 
 from hmis_analytics.operators import ingest
+from hmis_analytics.session import ensure_checkpoint_dir
 from hmis_analytics.sources.sinks import write_table
 
 COMMIT_SCHEMA = StructType(
@@ -53,7 +59,7 @@ def resumable_ingest(
     records: DataFrame,
     exports: DataFrame,
     target: str,
-    docs_per_batch: int = 32,
+    docs_per_batch: int = 64,
     max_batches: int | None = None,
 ) -> bool:
     """Run (or resume) the ingest into ``target``; True once every batch is committed.
@@ -68,6 +74,7 @@ def resumable_ingest(
     last_ts = done[-1]["last_received_at"] if done else None
     last_id = done[-1]["last_export_id"] if done else None
     envelopes = exports.select("export_id", "received_at")
+    ensure_checkpoint_dir(spark)
     ran = 0
     while max_batches is None or ran < max_batches:
         pending = envelopes
@@ -76,11 +83,14 @@ def resumable_ingest(
                 (F.col("received_at") > F.lit(last_ts))
                 | ((F.col("received_at") == F.lit(last_ts)) & (F.col("export_id") > F.lit(last_id)))
             )
-        docs = pending.orderBy("received_at", "export_id").limit(docs_per_batch).collect()
-        if docs:
-            ids = [d["export_id"] for d in docs]
-            _write_batch(records.where(F.col("export_id").isin(ids)), target, batch)
-            last_ts, last_id = docs[-1]["received_at"], docs[-1]["export_id"]
+        # The batch: the next documents in landing order, materialised so that
+        # the rows written and the watermark committed are the same documents.
+        docs = pending.orderBy("received_at", "export_id").limit(docs_per_batch).checkpoint()
+        last = docs.orderBy(F.col("received_at").desc(), F.col("export_id").desc()).first()
+        if last is not None:
+            # At most docs_per_batch ids: a bounded broadcast.
+            _write_batch(records.join(F.broadcast(docs.select("export_id")), "export_id", "left_semi"), target, batch)
+            last_ts, last_id = last["received_at"], last["export_id"]
             _commit(spark, target, batch, last_ts, last_id, False)
         else:
             orphans = records.join(envelopes.select("export_id"), "export_id", "left_anti")

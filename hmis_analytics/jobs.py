@@ -362,7 +362,8 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def service_volumes_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service volume per health area and quarter over current values only."""
     tables = ExportTables(spark, data_dir)
-    current = dedup.latest_rows(RecordChain(tables).valid)
+    # Volumes read no pass-through column (user, comment, ...), so none is carried.
+    current = dedup.latest_rows(RecordChain(tables).valid, carry=[])
     return reports.service_volumes(RecordChain(tables, valid=current).fact)
 
 

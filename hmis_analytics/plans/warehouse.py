@@ -5,9 +5,10 @@ Order of work:
 1. Side outputs: quarantine (its pass also counts records for the gate)
    and the three unresolved-record sets.
 2. The dimensions.
-3. Meanwhile the flagged record chain is checkpointed once to the
-   session's shared checkpoint folder; the fact and every report read from
-   it, so the records are scanned and joined once.
+3. Meanwhile the flagged record chain is written once as a Parquet table
+   in the session's shared output folder; the fact and every report read
+   from it (with column pruning), so the records are scanned and joined
+   once.
 4. Gates run on the counts; a failed gate raises before the fact or any
    report is published. The contract report is written whatever it says.
 5. The fact (partitioned by health area, then month) and the reports.
@@ -26,7 +27,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from hmis_analytics.operators import checks, ingest, quality, reports, series, star
 from hmis_analytics.plans.chain import FACT_COLUMNS, RecordChain
-from hmis_analytics.session import ensure_checkpoint_dir
+from hmis_analytics.session import ensure_checkpoint_dir, new_run_dir
 from hmis_analytics.sources.sinks import write_counted, write_partitioned, write_table
 from hmis_analytics.sources.tables import ExportTables
 
@@ -61,7 +62,7 @@ def build_warehouse(
     data_dir: str,
     output_dir: str,
     max_quarantine_rate: float = 0.10,
-    parallel_writes: int = 4,
+    parallel_writes: int = 8,
 ) -> DataFrame:
     """Build and publish every dataset; returns (dataset, rows) or raises on a failed gate.
 
@@ -78,8 +79,10 @@ def build_warehouse(
     def put(name: str, df: DataFrame) -> None:
         counts[name] = write_counted(df, f"{out}/{LAYOUT[name]}")
 
-    def put_all(pool: ThreadPoolExecutor, datasets: dict) -> None:
-        for future in [pool.submit(put, name, df) for name, df in datasets.items()]:
+    def put_all(pool: ThreadPoolExecutor, builders: dict) -> None:
+        # Each report is built inside its own task: building one may run a
+        # small action (listing countries), which must not wait on the others.
+        for future in [pool.submit(lambda n=name, b=build: put(n, b())) for name, build in builders.items()]:
             future.result()
 
     with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
@@ -100,7 +103,11 @@ def build_warehouse(
                 "dim_program": star.dim_program(tables.programs),
             }.items()
         ]
-        base = chain.flagged_hierarchy.checkpoint()
+        # Staged as Parquet rather than checkpoint(): the reports then read
+        # only the columns they use instead of whole rows.
+        stage = f"{new_run_dir(spark, 'warehouse-stage')}/flagged_records"
+        write_table(chain.flagged_hierarchy, stage)
+        base = spark.read.schema(chain.flagged_hierarchy.schema).parquet(stage)
         fact = star.attach_programs(base, tables.programs).select(*FACT_COLUMNS)
         fact_rows = fact.count()
         for future in side:
@@ -130,16 +137,16 @@ def build_warehouse(
         put_all(
             pool,
             {
-                "dim_org_unit": star.dim_org_unit(base),
-                "facility_completeness": completeness,
-                "month_over_month_district": series.month_over_month(fact),
-                "rolling_average_monthly": series.rolling_average(fact),
-                "reporting_rate": reports.reporting_rate(fact),
-                "top_underreporters": reports.top_underreporters(fact),
-                "service_volumes": reports.service_volumes(fact),
-                "country_completeness": by_country,
-                "element_country_coverage": reports.element_country_coverage(fact),
-                "low_completeness_countries": reports.low_completeness_countries(by_country),
+                "dim_org_unit": lambda: star.dim_org_unit(base),
+                "facility_completeness": lambda: completeness,
+                "month_over_month_district": lambda: series.month_over_month(fact),
+                "rolling_average_monthly": lambda: series.rolling_average(fact),
+                "reporting_rate": lambda: reports.reporting_rate(fact),
+                "top_underreporters": lambda: reports.top_underreporters(fact),
+                "service_volumes": lambda: reports.service_volumes(fact),
+                "country_completeness": lambda: by_country,
+                "element_country_coverage": lambda: reports.element_country_coverage(fact),
+                "low_completeness_countries": lambda: reports.low_completeness_countries(by_country),
             },
         )
         fact_write.result()

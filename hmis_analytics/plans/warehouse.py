@@ -123,13 +123,11 @@ def build_warehouse(
 
         # 5. Publish the fact and the reports.
         def put_fact() -> None:
-            obs = Observation()
-            write_partitioned(
-                fact.observe(obs, F.count(F.lit(1)).alias("rows")),
-                f"{out}/{LAYOUT['fact_service_delivery']}",
-                star.FACT_PARTITIONS,
-            )
-            counts["fact_service_delivery"] = int(obs.get["rows"])
+            path = f"{out}/{LAYOUT['fact_service_delivery']}"
+            write_partitioned(fact, path, star.FACT_PARTITIONS)
+            # Counted from the written files' footers: an observed count would
+            # sit before the write's shuffle, in a stage that may be re-run.
+            counts["fact_service_delivery"] = spark.read.parquet(path).count()
 
         fact_write = pool.submit(put_fact)
         completeness = quality.facility_completeness(base, tables.programs)

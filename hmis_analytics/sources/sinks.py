@@ -18,7 +18,11 @@ def write_table(df: DataFrame, path: str) -> None:
 
 
 def write_counted(df: DataFrame, path: str) -> int:
-    """Write like :func:`write_table` and return the row count of the same pass."""
+    """Write like :func:`write_table` and return the row count of the same pass.
+
+    The count is observed in the write's own (final) stage, whose task
+    results Spark applies once even when tasks are retried.
+    """
     obs = Observation()
     write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), path)
     return int(obs.get["rows"])

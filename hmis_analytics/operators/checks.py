@@ -74,8 +74,9 @@ def contract_report(df: DataFrame, contract: list[ContractColumn] = FACT_CONTRAC
         for c in contract
         if not c.nullable
     ]
+    # An absent column has unknown violations, so its NULL check has no verdict.
     return df.sparkSession.createDataFrame(
-        [(k, c, v, v == 0) for k, c, v in rows], REPORT_SCHEMA
+        [(k, c, v, None if v is None else v == 0) for k, c, v in rows], REPORT_SCHEMA
     )
 
 

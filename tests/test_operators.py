@@ -114,6 +114,14 @@ def test_low_completeness_threshold(spark):
     assert [r[0] for r in reports.low_completeness_countries(df).collect()] == ["A"]
 
 
+def test_enforce_fails_on_unknown_verdicts(spark):
+    import pytest
+
+    df = spark.createDataFrame([("A",)], "dataElement_uid string")
+    with pytest.raises(checks.GateFailure):
+        checks.enforce(checks.contract_report(df), "contract check")
+
+
 def test_quality_gates(spark):
     def passed(q, total, fact_rows):
         return [r["passed"] for r in checks.quality_gates(spark, q, total, fact_rows).orderBy("gate").collect()]
@@ -129,7 +137,7 @@ def test_contract_report_counts_nulls_and_absent_columns(spark):
     assert rep[("present", "dataElement_uid")] == (0, True)
     assert rep[("present", "facility_uid")] == (1, False)
     assert rep[("not_null", "dataElement_name")] == (1, False)
-    assert rep[("not_null", "facility_uid")] == (None, False)
+    assert rep[("not_null", "facility_uid")] == (None, None)
 
 
 def current_input(spark):

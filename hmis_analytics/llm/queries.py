@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hmis_analytics.llm import bpe, pii, quality_rules
+from hmis_analytics.llm import bpe, decontamination, pii, quality_rules, toxicity
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -59,3 +59,27 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its words, those inside benchmark passages, and which items they come from."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = decontamination.find_contamination(docs, table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its toxicity, from a model that never saw the held-out fifth of the documents' labels."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = toxicity.fit(docs.where(~held_out), table(spark, folder, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model, score_col="score").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hmis_analytics.llm import bpe, decontamination, pii, quality_rules, toxicity
+from hmis_analytics.llm import bpe, decontamination, jaccard, pii, quality_rules, toxicity
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -83,3 +83,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model, score_col="score").select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its shingle count and the smallest id among the documents it is linked with."""
+    return jaccard.near_duplicates(table(spark, folder, "documents"))

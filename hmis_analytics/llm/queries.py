@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hmis_analytics.llm import bpe, decontamination, jaccard, pii, quality_rules, toxicity
+from hmis_analytics.llm import bpe, decontamination, html_text, jaccard, pii, quality_rules, toxicity
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -88,3 +88,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its shingle count and the smallest id among the documents it is linked with."""
     return jaccard.near_duplicates(table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: its main text and how many characters that has."""
+    pages = table(spark, folder, "pages").select("page_id", "url", "html")
+    return html_text.extract_text(pages).withColumn("n_chars", F.length("text").cast("long"))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hmis_analytics.llm import bpe, decontamination, html_text, jaccard, pii, quality_rules, toxicity
+from hmis_analytics.llm import bpe, decontamination, html_text, jaccard, pii, quality_rules, repeats, toxicity
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -94,3 +94,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Per page: its main text and how many characters that has."""
     pages = table(spark, folder, "pages").select("page_id", "url", "html")
     return html_text.extract_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how many bytes stand in passages that occur elsewhere, and a digest of the rest."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -5,15 +5,14 @@ from __future__ import annotations
 import numpy as np
 
 
-def suffix_array(keys: np.ndarray, span: int, depth: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+def suffix_array(keys: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
     """Order of all suffixes, and the rank of each.
 
     ``keys[i]`` orders suffixes by their first ``span`` symbols. As Larsson
     and Sadakane do, each pass sorts only the groups that are still tied, by
     the rank of the suffix that starts where the known prefix ends, and so
-    doubles the known prefix. With ``depth`` it ends once that many symbols
-    are sorted; suffixes equal so far then share a rank. Ranks are the last
-    place of a group, so that they stay valid while other groups are split.
+    doubles the known prefix. Ranks are the last place of a group, so that
+    they stay valid while other groups are split.
     """
     n = len(keys)
     order = np.argsort(keys, kind="stable")
@@ -23,7 +22,7 @@ def suffix_array(keys: np.ndarray, span: int, depth: int | None = None) -> tuple
     rank = np.empty(n, "i8")
     rank[order] = group
     tied = np.flatnonzero(np.repeat(np.diff(last, prepend=-1) > 1, np.diff(last, prepend=-1)))
-    while len(tied) and (depth is None or span < depth):
+    while len(tied):
         suffix = order[tied]
         beyond = suffix + span
         next_rank = np.where(beyond < n, rank[np.minimum(beyond, n - 1)], -1)

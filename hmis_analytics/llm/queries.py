@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hmis_analytics.llm import bpe, decontamination, html_text, jaccard, pii, quality_rules, repeats, toxicity
+from hmis_analytics.llm import bpe, decontamination, html_text, jaccard, language_model, pii, quality_rules, repeats, toxicity
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -100,3 +100,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how many bytes stand in passages that occur elsewhere, and a digest of the rest."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return repeats.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_perplexity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how well the other documents' word pairs predict it."""
+    return language_model.score_texts(table(spark, folder, "documents"))

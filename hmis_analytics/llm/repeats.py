@@ -40,7 +40,7 @@ from pyspark.sql.types import (
 )
 
 from hmis_analytics.llm.frames import slices, with_fields
-from hmis_analytics.llm.suffixes import common_prefixes, suffix_array
+from hmis_analytics.llm.suffixes import byte_words, common_prefixes, suffix_array
 from hmis_analytics.llm.words import Prints, text_bytes
 from hmis_analytics.session import ensure_checkpoint_dir
 
@@ -131,12 +131,9 @@ _SPANS = StructType([StructField("text_key", LongType()), StructField("start", I
 def _shard(bodies: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Text of a shard, its suffix array, the starts that fit a string, and which of them repeat in it."""
     text = np.frombuffer(b"\xff".join([*bodies, b""]), "u1")
-    word = np.zeros(len(text), "u8")
-    padded = np.append(text, np.zeros(8, "u1")).astype("u8")
-    for k in range(8):
-        word = (word << np.uint64(8)) | padded[k : k + len(text)]
+    word = byte_words(text)
     order, _ = suffix_array(word, 8)
-    equal = common_prefixes(text, order, length) >= length
+    equal = common_prefixes(word, order, length) >= length
     sizes = np.array([len(b) for b in bodies])
     begin = np.cumsum(sizes + 1) - sizes - 1
     fits = np.zeros(len(text) + 1, "i8")

@@ -15,7 +15,7 @@ def suffix_array(keys: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
     they stay valid while other groups are split.
     """
     n = len(keys)
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     found = keys[order]
     last = np.append(np.flatnonzero(found[1:] != found[:-1]), n - 1) if n else np.zeros(0, "i8")
     group = np.repeat(last, np.diff(last, prepend=-1))
@@ -27,7 +27,7 @@ def suffix_array(keys: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
         beyond = suffix + span
         next_rank = np.where(beyond < n, rank[np.minimum(beyond, n - 1)], -1)
         own = rank[suffix]
-        by = np.lexsort((next_rank, own))
+        by = np.argsort(own * (n + 1) + next_rank + 1)
         suffix, own, next_rank = suffix[by], own[by], next_rank[by]
         order[tied] = suffix
         ends = np.append((own[1:] != own[:-1]) | (next_rank[1:] != next_rank[:-1]), True)
@@ -39,17 +39,27 @@ def suffix_array(keys: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
     return order, rank
 
 
-def common_prefixes(symbols: np.ndarray, order: np.ndarray, most: int, lanes: int = 4096) -> np.ndarray:
-    """Common prefix, up to ``most`` symbols, of each suffix in ``order`` with the one before it.
+def byte_words(text: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position on as one number that sorts as they do; zeros follow the end."""
+    padded = np.append(text, np.zeros(7, "u1")).astype("u8")
+    word = padded[: len(text)].copy()
+    for k in range(1, 8):
+        word = (word << np.uint64(8)) | padded[k : k + len(text)]
+    return word
 
-    Kasai's rule: going through the text, the common prefix shrinks by at
-    most one per step, so comparing resumes where it stopped. Stretches of
-    the text are worked on side by side, one in each lane.
+
+def common_prefixes(words: np.ndarray, order: np.ndarray, most: int, lanes: int = 4096) -> np.ndarray:
+    """Common prefix, up to ``most`` bytes, of each suffix in ``order`` with the one before it.
+
+    ``words`` are the text's ``byte_words``; ``order`` sorts the whole
+    suffixes. Kasai's rule: going through the text, the common prefix shrinks
+    by at most one per step, so comparing resumes where it stopped. Stretches
+    of the text are worked on side by side, one in each lane.
     """
-    n = len(symbols)
+    n = len(words)
     before = np.full(n, -1, "i8")
     before[order[1:]] = order[:-1]
-    padded = np.concatenate([symbols.astype("i8"), [-1] * (most + 1)])
+    padded = np.append(words, np.zeros(most + 8, "u8"))
     length = -(-n // lanes) if n else 0
     places = np.arange(0, n, max(length, 1))
     common = np.zeros(n, "i4")
@@ -57,16 +67,16 @@ def common_prefixes(symbols: np.ndarray, order: np.ndarray, most: int, lanes: in
     for step in range(length):
         at = places + step
         live = at < n
-        at, held = at[live], held[live]
-        places = places[live]
+        at, held, places = at[live], held[live], places[live]
         other = before[at]
         held = np.where(other < 0, 0, np.maximum(held - 1, 0))
         going = np.flatnonzero((other >= 0) & (held < most))
         while len(going):
-            a, b = at[going] + held[going], other[going] + held[going]
-            same = (np.maximum(a, b) < n) & (padded[np.minimum(a, n)] == padded[np.minimum(b, n)])
-            held[going[same]] += 1
-            going = going[same]
-            going = going[held[going] < most]
+            differ = padded[at[going] + held[going]] ^ padded[other[going] + held[going]]
+            same = sum(((differ >> np.uint64(bits)) == 0).astype("i8") for bits in range(0, 64, 8))
+            held[going] += same
+            going = going[(same == 8) & (held[going] < most)]
+        # Past the end of the text there is nothing in common.
+        held = np.minimum(held, np.minimum(most, n - np.maximum(at, other)))
         common[at] = held
     return common[order]

@@ -71,7 +71,7 @@ def pieces(text: str) -> list[str]:
 
 
 #: Pieces whose encoding a worker remembers; it forgets all of them when full.
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 
 
 def _byte_letters() -> dict[str, int]:

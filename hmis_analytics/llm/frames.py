@@ -8,10 +8,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
+#: Rows of an id list that a join may send to every task; a longer one is shuffled.
+SENT_ROWS = 1_000_000
+
 #: Texts are worked on in slices of about this many bytes, which bounds a worker's memory.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 
 def slices(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[pa.RecordBatch]:
@@ -46,3 +50,9 @@ def with_fields(
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), *add(batch)], [*names, *added])
 
     return frame.mapInArrow(run, schema)
+
+
+def counted(ids: DataFrame) -> DataFrame:
+    """A materialised list of ids, to be broadcast if its counted rows are few enough."""
+    ids = ids.checkpoint()
+    return F.broadcast(ids) if ids.count() <= SENT_ROWS else ids

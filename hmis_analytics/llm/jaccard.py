@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from hmis_analytics.llm.components import connected_components
-from hmis_analytics.llm.frames import slices, with_fields
+from hmis_analytics.llm.frames import counted, slices, with_fields
 from hmis_analytics.llm.words import NOT_SPACE, mix, words
 from hmis_analytics.session import ensure_checkpoint_dir
 
@@ -156,25 +156,35 @@ def shared_bits(docs: DataFrame, text_col: str = "text") -> DataFrame:
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {}
+        held: dict[int, list[dict]] = {}
 
         def out(classes: np.ndarray, bits: np.ndarray) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(classes), pa.array(bits.astype("i8"))], _SHARED.names)
 
         for batch in batches:
             for row in batch.to_pylist():
-                which, classes = np.frombuffer(row["which"], "u2"), np.frombuffer(row["classes"], "i8")
-                bits = np.frombuffer(row["low"], "u4") | (np.frombuffer(row["high"], "u1").astype("u8") << np.uint64(32))
-                held.setdefault(row["bucket"], []).append((bits, classes[which & ~_SPLIT], which >= _SPLIT))
                 if row["known_bits"]:
-                    yield out(np.frombuffer(row["known_classes"], "i8"), np.frombuffer(row["known_bits"], "u8"))
-        for bucket, parts in held.items():
-            bits, classes, split = (np.concatenate([p[k] for p in parts]) for k in range(3))
-            order = np.argsort(bits, kind="stable")
+                    yield out(np.frombuffer(row.pop("known_classes"), "i8"), np.frombuffer(row.pop("known_bits"), "u8"))
+                held.setdefault(row["bucket"], []).append(row)
+        for bucket in list(held):
+            rows = held.pop(bucket)
+            bits = np.empty(sum(len(r["high"]) for r in rows), "u8")
+            classes, split, at = np.empty(len(bits), "i8"), np.empty(len(bits), bool), 0
+            while rows:  # unpacked one by one, to hold each bit once
+                row = rows.pop()
+                own = slice(at, at := at + len(row["high"]))
+                which = np.frombuffer(row["which"], "u2")
+                bits[own] = np.frombuffer(row["high"], "u1")
+                bits[own] = bits[own] << np.uint64(32) | np.frombuffer(row["low"], "u4")
+                classes[own] = np.frombuffer(row["classes"], "i8")[which & ~_SPLIT]
+                split[own] = which >= _SPLIT
+            order = np.argsort(bits)
             bits, classes, split = bits[order], classes[order], split[order]
+            del order
             begins = np.flatnonzero(np.append(True, bits[1:] != bits[:-1]))[: len(bits)]
             if len(begins):
-                many = (np.minimum.reduceat(classes, begins) != np.maximum.reduceat(classes, begins)) | np.logical_or.reduceat(split, begins)
+                many = np.minimum.reduceat(classes, begins) != np.maximum.reduceat(classes, begins)
+                many |= np.logical_or.reduceat(split, begins)
                 take = np.repeat(many, np.diff(np.append(begins, len(bits))))
                 yield out(classes[take], bits[take] * np.uint64(buckets) + np.uint64(bucket))
 
@@ -195,8 +205,8 @@ def candidate_pairs(shared: DataFrame, sizes: DataFrame) -> DataFrame:
     ``_allowed`` may differ, so similar classes agree in one of their
     ``_allowed + 1`` rarest bits; unshared ones are the rarest.
     """
-    counted = shared.groupBy("_class").agg(F.count("*").alias("known")).join(sizes, "_class")
-    near = counted.where(F.col("n_shingles") - F.col("known") <= _allowed(F.col("n_shingles"))).select("_class", "n_shingles")
+    known = shared.groupBy("_class").agg(F.count("*").alias("known")).join(sizes, "_class")
+    near = known.where(F.col("n_shingles") - F.col("known") <= _allowed(F.col("n_shingles"))).select("_class", "n_shingles")
     own = shared.join(near, "_class").checkpoint()
     spread = own.groupBy("bit").agg(F.count("*").alias("df")).where("df > 1")
     bits = F.array_sort(F.collect_list(F.struct("df", "bit")))
@@ -256,7 +266,7 @@ def _links(group: pa.Table) -> pa.Table:
 def _verified(docs: DataFrame, text_col: str, classes: DataFrame, clusters: DataFrame) -> DataFrame:
     """Links among the classes of each candidate cluster, by their whole shingle sets."""
     wanted = classes.join(clusters.select(F.col("id").alias("_class")), "_class", "left_semi").select(F.col("doc_id").alias("_id"))
-    texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi").select(text_col)
+    texts = docs.join(counted(wanted), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi").select(text_col)
 
     def add(batch: pa.RecordBatch) -> list[pa.Array]:
         prints, packed = [], []

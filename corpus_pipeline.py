@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hmis_analytics.llm import bpe, decontamination, jaccard, pii, toxicity
+from hmis_analytics.llm.frames import counted
 from hmis_analytics.llm.queries import table, vocabulary
 from hmis_analytics.session import new_run_dir
 
@@ -29,12 +30,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest id."""
-    groups = jaccard.near_duplicates(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 and doc_id is not null").select("doc_id")
-    kept = docs.join(groups, "doc_id", "left_anti")
-    # Ids are unique by rights; rows that share one are reduced to one here.
-    twice = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(twice).select(docs.columns)
+    groups = jaccard.near_duplicates(docs).checkpoint()
+    known = groups.where("doc_id is not null")
+    # Ids are unique by rights; of rows that share one, one stays.
+    repeated = known.groupBy("doc_id").agg(F.count("*").alias("n"), F.min("component_id").alias("least")).where("n > 1")
+    losers = known.where("component_id <> doc_id").select("doc_id").distinct()
+    repeated = repeated.where("least = doc_id").select("doc_id")
+    kept = docs.join(counted(losers.union(repeated)), "doc_id", "left_anti")
+    once = docs.join(counted(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.select(docs.columns).unionByName(once.select(docs.columns))
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

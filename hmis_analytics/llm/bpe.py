@@ -85,12 +85,12 @@ def _byte_letters() -> dict[str, int]:
 class _Pieces(dict):
     """Encoded pieces as little-endian int32 ids; a missing one is encoded."""
 
-    def __init__(self, encode):
+    def __init__(self, encode, most: int):
         super().__init__()
-        self._encode = encode
+        self._encode, self._most = encode, most
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED:
+        if len(self) >= self._most:
             self.clear()
         ids = self[piece] = np.array(self._encode(piece.encode()), "<i4").tobytes()
         return ids
@@ -99,7 +99,7 @@ class _Pieces(dict):
 class BytePairCodec:
     """Encoder and decoder of one vocabulary file."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered: int = REMEMBERED):
         spec = json.loads(definition)
         letters = _byte_letters()
         vocabulary = spec["model"]["vocab"]
@@ -113,7 +113,7 @@ class BytePairCodec:
             left, right = merge.split(" ") if isinstance(merge, str) else merge
             self._ranks[vocabulary[left] << 32 | vocabulary[right]] = rank
             self._merged.append(vocabulary[left + right])
-        self._pieces = _Pieces(self.merge)
+        self._pieces = _Pieces(self.merge, remembered)
         marks = "|".join(regex.escape(s) for s in sorted(self._special, key=len, reverse=True))
         self._cut = regex.compile(f"({marks})").split if marks else lambda text: [text]
 
@@ -163,9 +163,9 @@ class BytePairCodec:
 
 
 @lru_cache(maxsize=4)
-def codec(definition: str) -> BytePairCodec:
+def codec(definition: str, remembered: int = REMEMBERED) -> BytePairCodec:
     """The codec of a vocabulary file's content, built once per process."""
-    return BytePairCodec(definition)
+    return BytePairCodec(definition, remembered)
 
 
 def read_definition(path: str) -> str:
@@ -181,13 +181,21 @@ def _id_lists(arrays: list[np.ndarray]) -> pa.Array:
 
 
 def encode(
-    docs: DataFrame, definition: str, text_col: str = "text", ids_col: str = "token_ids", decoded_col: str | None = None
+    docs: DataFrame,
+    definition: str,
+    text_col: str = "text",
+    ids_col: str = "token_ids",
+    decoded_col: str | None = None,
+    remembered: int = REMEMBERED,
 ) -> DataFrame:
-    """Add the token ids of each text and, if named, the text decoded from them."""
+    """Add the token ids of each text and, if named, the text decoded from them.
+
+    Workers remember the encoding of ``remembered`` pieces, at about 200 bytes each.
+    """
     fields = {ids_col: ArrayType(IntegerType(), False)} | ({decoded_col: StringType()} if decoded_col else {})
 
     def add(batch: pa.RecordBatch) -> list[pa.Array]:
-        own = codec(definition)
+        own = codec(definition, remembered)
         ids = [own.encode(text or "") for text in batch.column(text_col).to_pylist()]
         texts = [pa.array([own.decode(i.tolist()) for i in ids], pa.string())] if decoded_col else []
         return [_id_lists(ids), *texts]

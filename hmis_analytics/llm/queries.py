@@ -53,7 +53,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its token count and digests of its token ids and of the text decoded from them."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    return bpe.encode(docs, vocabulary(), decoded_col="decoded").select(
+    return bpe.encode(docs, vocabulary(), decoded_col="decoded", remembered=700_000).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

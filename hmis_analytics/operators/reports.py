@@ -197,40 +197,35 @@ def country_completeness_rank(by_country: DataFrame) -> DataFrame:
 UNRESOLVED_COUNTRY = "unresolved"
 
 
+def _countries_by_element(fact: DataFrame) -> DataFrame:
+    """The distinct countries of each element: at most the level-1 units of the tree."""
+    country = F.coalesce("country_name", F.lit(UNRESOLVED_COUNTRY)).alias("country")
+    return fact.select("dataElement_uid", country).groupBy("dataElement_uid").agg(F.collect_set("country").alias("own"))
+
+
 def coverage_matrix(fact: DataFrame, countries: list[str] | None = None) -> DataFrame:
     """One row per element, one 0/1 column per country (NULL country as ``unresolved``).
 
     Without a country list the distinct countries are listed first; they are
-    the level-1 units of the tree, a short list.
+    the level-1 units of the tree, a short list. Columns are named after the
+    countries but never looked up by name, so any name will do.
     """
-    keyed = fact.select(
-        "dataElement_uid", F.coalesce("country_name", F.lit(UNRESOLVED_COUNTRY)).alias("country")
-    )
+    held = _countries_by_element(fact)
     if countries is None:
-        countries = sorted(r["country"] for r in keyed.select("country").distinct().collect())
-    return (
-        keyed.groupBy("dataElement_uid")
-        .pivot("country", countries)
-        .agg(F.max(F.lit(1)))
-        .na.fill(0, subset=countries)
+        countries = sorted(r[0] for r in held.select(F.explode("own")).distinct().collect())
+    return held.select(
+        "dataElement_uid", *(F.array_contains("own", F.lit(c)).cast("int").alias(c) for c in countries)
     )
 
 
 def element_country_coverage(fact: DataFrame) -> DataFrame:
     """The coverage matrix in long form: (element, country, covered)."""
-    keyed = fact.select(
-        "dataElement_uid", F.coalesce("country_name", F.lit(UNRESOLVED_COUNTRY)).alias("country")
-    )
-    countries = sorted(r["country"] for r in keyed.select("country").distinct().collect())
-    if not countries:
-        return keyed.select("dataElement_uid", "country", F.lit(0).alias("covered")).limit(0)
-    wide = coverage_matrix(fact, countries)
-    renamed = wide.toDF("dataElement_uid", *[f"c{i}" for i in range(len(countries))])
-    pairs = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("country"), F.col(f"c{i}").alias("covered")) for i, c in enumerate(countries)])
-    )
-    return renamed.select("dataElement_uid", pairs.alias("p")).select(
-        "dataElement_uid", "p.country", F.col("p.covered").cast("int").alias("covered")
+    held = _countries_by_element(fact)
+    every = held.select(F.explode("own").alias("country")).agg(F.collect_set("country").alias("countries"))
+    return (
+        held.crossJoin(every)  # with a single row
+        .select("dataElement_uid", "own", F.explode("countries").alias("country"))
+        .select("dataElement_uid", "country", F.array_contains("own", F.col("country")).cast("int").alias("covered"))
     )
 
 

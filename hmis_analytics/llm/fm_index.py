@@ -41,8 +41,10 @@ class FMIndex:
 
     def search(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First and end row of the suffixes that start with each phrase (a row of symbols)."""
-        low, high = np.zeros(len(phrases), "i8"), np.full(len(phrases), self.size)
-        live = np.arange(len(phrases))
+        # Symbols greater than any in the text occur nowhere and have no bits in the tree.
+        known = (phrases + 1 < len(self.before) - 1).all(axis=1)
+        low, high = np.zeros(len(phrases), "i8"), np.where(known, self.size, 0)
+        live = np.flatnonzero(known)
         for symbol in phrases.T[::-1]:
             s = symbol[live] + 1
             low[live] = self.before[s] + self.rank(s, low[live])

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from hmis_analytics.llm import (
     token_counts,
     toxicity,
 )
+from hmis_analytics.llm.fm_index import FMIndex
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -142,3 +144,24 @@ def test_unseen_misspellings_score_as_toxic(spark):
     asked = spark.createDataFrame([(1, "the grumblefoxx walks under"), (2, "the green house walks under"), (3, None)], "k int, text string")
     scores = {r.k: r.toxicity for r in toxicity.score_toxicity(asked, model).collect()}
     assert scores[1] > 0.5 > scores[2] and scores[3] < 0.51
+
+
+def test_index_finds_nothing_for_symbols_beyond_its_text():
+    index = FMIndex(np.array([1, 2, 1, 2, 0]))
+    low, high = index.search(np.array([[1, 2], [2, 1000], [1000, 1], [2, 2]]))
+    assert (high - low).tolist() == [2, 0, 0, 0]
+    low, high = FMIndex(np.array([], "i8")).search(np.array([[1305, 7]]))
+    assert (high - low).tolist() == [0]
+
+
+def test_quality_verdicts_follow_the_group(spark):
+    # Made-up documents: one source uses many bars everywhere, in the other they are the exception.
+    words = " ".join(f"w{i}" for i in range(60))
+    bars = words + " |" * 40
+    rows = [(i, bars, "en", "tables") for i in range(120)] + [(i, words, "en", "prose") for i in range(200, 320)]
+    rows += [(400, bars, "en", "prose"), (401, None, "en", "prose"), (402, "too short", None, None), (403, words, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = {r.doc_id: (r.base_failed, r.kept) for r in quality_rules.apply_quality_rules(docs).collect()}
+    assert len(found) == len(rows)
+    assert {i for i, (_, kept) in found.items() if not kept} == {400, 401, 402}
+    assert {i for i, (failed, _) in found.items() if failed} == {401, 402}

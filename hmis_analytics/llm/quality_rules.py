@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hmis_analytics.llm.expressions import SPACES, let, total, words_of
+from hmis_analytics.session import new_run_dir
 
 #: Measures that get adaptive cutoffs, with the least excess over the upper quartile that counts.
 MARGINS = {"symbol_share": 0.05, "dup_line_share": 0.2, "repeat_share": 0.3}
@@ -131,16 +132,15 @@ def cutoffs(measured: DataFrame, spread: float = 6.0, min_group: int = 100) -> D
     )
 
 
-def apply_quality_rules(
-    docs: DataFrame, text_col: str = "text", spread: float = 6.0, min_group: int = 100, min_words: int = 50
-) -> DataFrame:
-    """Documents with their counts, ``base_failed`` and ``kept``.
+def judge(measured: DataFrame, spread: float = 6.0, min_group: int = 100, min_words: int = 50) -> DataFrame:
+    """Add ``base_failed`` and ``kept`` to measured documents.
 
     ``base_failed``: fewer than ``min_words`` words, or more than half of the
     words in repeated three-word windows. ``kept``: the base rules hold and
     no measure exceeds the cutoff of the document's language and source.
+    The measures are read three times, so they should be stored first.
     """
-    measured = measure(docs, text_col).withColumn(
+    measured = measured.withColumn(
         "base_failed", (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     )
     limits = cutoffs(measured, spread, min_group).select(
@@ -155,3 +155,25 @@ def apply_quality_rules(
         .withColumn("kept", ~F.col("base_failed") & F.coalesce(within, F.lit(True)))
         .drop("_lang", "_source", *(f"max_{name}" for name in MARGINS))
     )
+
+
+def apply_quality_rules(
+    docs: DataFrame,
+    text_col: str = "text",
+    spread: float = 6.0,
+    min_group: int = 100,
+    min_words: int = 50,
+    keep_text: bool = True,
+) -> DataFrame:
+    """Documents with their counts and the verdicts of :func:`judge`.
+
+    Every text is measured once: the measured rows are written as a table
+    under the session's output folder. ``keep_text=False`` leaves the texts out.
+    """
+    measured = measure(docs, text_col)
+    if not keep_text:
+        measured = measured.drop(text_col)
+    path = f"{new_run_dir(docs.sparkSession, 'quality')}/measured"
+    measured.write.parquet(path)
+    stored = docs.sparkSession.read.schema(measured.schema).parquet(path)
+    return judge(stored, spread, min_group, min_words)

@@ -29,7 +29,7 @@ def vocabulary(folder: str | None = None) -> str:
 def adaptive_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: text counts, whether the base rules fail it, and the verdict of the adaptive cutoffs."""
     docs = table(spark, folder, "documents").select("doc_id", "text", "lang", "source")
-    return quality_rules.apply_quality_rules(docs).select(
+    return quality_rules.apply_quality_rules(docs, keep_text=False).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
 

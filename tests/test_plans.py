@@ -7,7 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from hmis_analytics import jobs
-from hmis_analytics.operators import approx
+from hmis_analytics.operators import approx, ingest
 from hmis_analytics.plans import incremental
 from hmis_analytics.plans.chain import RecordChain
 from hmis_analytics.plans.publish import read_fact, write_fact
@@ -78,7 +78,7 @@ def test_incremental_load_equals_full_rebuild(spark, small_dir, scratch):
     tables = ExportTables(spark, small_dir)
     summary = incremental.incremental_fact_load(spark, tables, f"{scratch}/inc")
     loaded = spark.read.parquet(f"{scratch}/inc/fact_current_values")
-    from hmis_analytics.operators import dedup, ingest
+    from hmis_analytics.operators import dedup
 
     both = RecordChain(tables).valid.unionByName(ingest.valid_rows(ingest.flatten_records(tables.value_updates)))
     rebuilt = RecordChain(tables, valid=dedup.latest_rows(both)).fact
@@ -88,7 +88,7 @@ def test_incremental_load_equals_full_rebuild(spark, small_dir, scratch):
 
 
 def test_upsert_twice_changes_nothing(spark, small_dir, scratch):
-    from hmis_analytics.operators import dedup, ingest
+    from hmis_analytics.operators import dedup
 
     tables = ExportTables(spark, small_dir)
     current = dedup.latest_rows(RecordChain(tables).valid)
@@ -168,3 +168,20 @@ def test_approximate_lag_quantiles(spark, small_dir):
         vals = exact[row["country_name"]]
         assert row["n"] == len(vals)
         assert within_rank(vals, 0.5, row["p50"]) and within_rank(vals, 0.9, row["p90"])
+
+
+def test_resumable_ingest_takes_documents_that_land_after_a_finished_run(spark, small_dir, scratch):
+    tables = ExportTables(spark, small_dir)
+    records, exports = tables.data_values, tables.value_exports
+    early = F.coalesce(F.col("export_id") % 2 == 0, F.lit(True))
+    target = f"{scratch}/resumable"
+    assert resumable_ingest(spark, records.where(early), exports.where(early), target)
+    assert resumable_ingest(spark, records, exports, target)
+    batches = spark.read.parquet(f"{target}/documents").select("batch").distinct().count()
+    assert resumable_ingest(spark, records, exports, target)
+    assert spark.read.parquet(f"{target}/documents").select("batch").distinct().count() == batches
+    rows = ingest.flatten_records(records)
+    for table, expected in [("valid", ingest.valid_rows(rows)), ("quarantine", ingest.quarantined(rows))]:
+        found = committed_rows(spark, target, table)
+        assert found.count() == expected.count()
+        assert found.exceptAll(expected.select(*found.columns)).isEmpty()

@@ -15,6 +15,7 @@ from hmis_analytics.functions.values import (
 from hmis_analytics.functions.calendar import (
     is_exact_month,
     month_index,
+    parse_local_time,
     parse_update_time,
     period_end,
     period_start,
@@ -32,6 +33,7 @@ __all__ = [
     "typed_value",
     "is_exact_month",
     "month_index",
+    "parse_local_time",
     "parse_update_time",
     "period_end",
     "period_start",

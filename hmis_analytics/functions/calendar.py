@@ -39,6 +39,12 @@ def parse_update_time(text: Column | str) -> Column:
     return F.when(text.rlike(UPDATE_TIME_PATTERN), text.try_cast("timestamp"))
 
 
+def parse_local_time(text: Column | str) -> Column:
+    """The same time without a zone: its order and date don't depend on the session's zone."""
+    text = as_column(text)
+    return F.when(text.rlike(UPDATE_TIME_PATTERN), text.try_cast("timestamp_ntz"))
+
+
 def year_month_label(start: Column | str) -> Column:
     return F.date_format(as_column(start), "yyyy-MM")
 

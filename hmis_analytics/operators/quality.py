@@ -10,6 +10,7 @@ from hmis_analytics.functions import (
     is_explicit_zero,
     is_late,
     is_missing,
+    parse_local_time,
     parse_update_time,
     percent,
     period_end,
@@ -29,14 +30,14 @@ def with_typed_value(rows: DataFrame) -> DataFrame:
 def with_reporting_lag(rows: DataFrame) -> DataFrame:
     """Adds period bounds, parsed update time and days after the period end."""
     start = period_start("period")
-    ts = parse_update_time("lastUpdated")
+    updated_on = F.to_date(parse_local_time("lastUpdated"))
     return rows.withColumns(
         {
             "period_start": start,
             "period_end": period_end(start),
-            "lastUpdated_ts": ts,
-            "lastUpdated_date": F.to_date(ts),
-            "days_since_period_end": F.datediff(F.to_date(ts), period_end(start)),
+            "lastUpdated_ts": parse_update_time("lastUpdated"),
+            "lastUpdated_date": updated_on,
+            "days_since_period_end": F.datediff(updated_on, period_end(start)),
         }
     )
 

@@ -79,3 +79,19 @@ def test_landed_json_runs_the_jobs(spark, scratch):
     assert [(r["facility_name"], r["reported_count"], r["completeness_percent"]) for r in comp] == [("Facility", 1, 50.0)]
     fact = jobs.org_hierarchy(spark, out).select("country_name", "district_name").distinct().collect()
     assert [tuple(r) for r in fact] == [("Country", "District")]
+
+
+def test_documents_of_one_file_have_their_own_ids(spark, scratch):
+    write_lines(f"{scratch}/values.json", [value_doc(RECORDS[:2]), value_doc(RECORDS[2:])])
+    docs = jx.read_documents(spark, f"{scratch}/values.json", jx.VALUE_DOCUMENT)
+    per_document = sorted(r["count"] for r in jx.value_records(docs).groupBy("export_id").count().collect())
+    assert per_document == [1, 2]
+    envelopes = {r.export_id for r in jx.value_envelopes(docs).collect()}
+    assert envelopes == {r.export_id for r in jx.value_records(docs).collect()}
+
+
+def test_later_metadata_has_the_greater_snapshot_id(spark, scratch):
+    dates = ["2024-03-01", "2023-12-31T10:00:00.000", "2024-03-02", None, "2024-03-01T00:00:01"]
+    write_lines(f"{scratch}/metadata.json", [{**METADATA, "date": d} for d in dates])
+    found = jx.read_metadata(spark, f"{scratch}/metadata.json").orderBy("snapshot_id").collect()
+    assert [r.date for r in found] == [dates[i] for i in (3, 1, 0, 4, 2)]

@@ -59,7 +59,8 @@ def shingle_sets(column: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.
     owner = np.concatenate([p[0] for p in parts]).astype("u8")
     shingle = mix(np.concatenate([p[1] for p in parts])) & _HASH
     keyed = np.unique((owner << np.uint64(52)) | shingle)
-    return keyed & _HASH, np.searchsorted(keyed, np.arange(len(column) + 1, dtype="u8") << np.uint64(52))
+    first = np.searchsorted(keyed, np.arange(len(column), dtype="u8") << np.uint64(52))
+    return keyed & _HASH, np.append(first, len(keyed))
 
 
 def _set_prints(sets: np.ndarray, first: np.ndarray) -> np.ndarray:

@@ -60,6 +60,12 @@ def test_near_duplicates_match_all_pairs(docs):
     assert found == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_many_short_texts_in_one_slice(spark):
+    rows = [(i, f"short text {i // 2}") for i in range(5000)]
+    found = jaccard.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (1, i - i % 2) for i in range(5000)}
+
+
 def test_quality_counts_match_plain_python(docs):
     for row in quality_rules.measure(docs).collect():
         words = WORD.findall(row.text or "")

@@ -152,7 +152,7 @@ def _sketch_bits(docs: DataFrame, text_col: str, buckets: int) -> DataFrame:
 
 
 def shared_bits(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """(_class, bit) of every sketch bit that at least two classes have."""
+    """(_class, bit) of every sketch bit that at least two classes have, at times repeated for a class with copies in many slices."""
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -187,7 +187,11 @@ def shared_bits(docs: DataFrame, text_col: str = "text") -> DataFrame:
                 many = np.minimum.reduceat(classes, begins) != np.maximum.reduceat(classes, begins)
                 many |= np.logical_or.reduceat(split, begins)
                 take = np.repeat(many, np.diff(np.append(begins, len(bits))))
-                yield out(classes[take], bits[take] * np.uint64(buckets) + np.uint64(bucket))
+                bits, classes = bits[take], classes[take]
+                order = np.lexsort((classes, bits))
+                bits, classes = bits[order], classes[order]
+                new = np.append(True, (bits[1:] != bits[:-1]) | (classes[1:] != classes[:-1]))[: len(bits)]
+                yield out(classes[new], bits[new] * np.uint64(buckets) + np.uint64(bucket))
 
     packed = _sketch_bits(docs, text_col, buckets).repartition(buckets, "bucket")
     return packed.mapInArrow(run, _SHARED)
@@ -199,6 +203,14 @@ def _allowed(n: Column) -> Column:
     return F.floor((n + largest) * (100 - THRESHOLD) / (100 + THRESHOLD))
 
 
+def near_bits(shared: DataFrame, sizes: DataFrame) -> DataFrame:
+    """(_class, bit, n_shingles), once each, of the classes that share enough bits to have a similar one."""
+    known = shared.groupBy("_class").agg(F.count("*").alias("known")).join(sizes, "_class")
+    near = known.where(F.col("n_shingles") - F.col("known") <= _allowed(F.col("n_shingles"))).select("_class", "n_shingles")
+    # The join has dealt the rows by class already, so they are made distinct in place.
+    return shared.join(near, "_class").distinct()
+
+
 def candidate_pairs(shared: DataFrame, sizes: DataFrame) -> DataFrame:
     """Pairs (a, b) of classes that connect all classes that may be similar.
 
@@ -206,9 +218,7 @@ def candidate_pairs(shared: DataFrame, sizes: DataFrame) -> DataFrame:
     ``_allowed`` may differ, so similar classes agree in one of their
     ``_allowed + 1`` rarest bits; unshared ones are the rarest.
     """
-    known = shared.groupBy("_class").agg(F.count("*").alias("known")).join(sizes, "_class")
-    near = known.where(F.col("n_shingles") - F.col("known") <= _allowed(F.col("n_shingles"))).select("_class", "n_shingles")
-    own = shared.join(near, "_class").checkpoint()
+    own = near_bits(shared, sizes).checkpoint()
     spread = own.groupBy("bit").agg(F.count("*").alias("df")).where("df > 1")
     bits = F.array_sort(F.collect_list(F.struct("df", "bit")))
     rarest = (

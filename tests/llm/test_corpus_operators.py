@@ -66,6 +66,14 @@ def test_many_short_texts_in_one_slice(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (1, i - i % 2) for i in range(5000)}
 
 
+def test_copies_share_their_bits_once(spark):
+    text = " ".join(f"w{i}" for i in range(30))
+    rows = [(i, text) for i in range(40)] + [(40, text + " more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    sizes = jaccard.shingle_classes(docs).select("_class", "n_shingles").distinct()
+    assert jaccard.near_bits(jaccard.shared_bits(docs), sizes).count() == 2 * 26
+
+
 def test_quality_counts_match_plain_python(docs):
     for row in quality_rules.measure(docs).collect():
         words = WORD.findall(row.text or "")

@@ -64,6 +64,42 @@ def _small_parts(hit: Column) -> Column:
     return F.forall(parts, lambda p: p <= "255") & F.forall(lengths, lambda n: n <= 3)
 
 
+#: Countries by the length of their account numbers.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FK FI FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Account numbers in groups of four, as long as their country has them; other countries' as long as they go."""
+
+    def body(length: int) -> str:
+        groups, rest = divmod(length - 4, 4)
+        return f"[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{groups}}}" + (f" ?[A-Z0-9]{{{rest}}}" if rest else "")
+
+    known = "|".join(" ".join(_IBAN_COUNTRIES.values()).split())
+    sized = "|".join(f"(?:{names.replace(' ', '|')}){body(length)}" for length, names in _IBAN_COUNTRIES.items())
+    other = rf"(?!{known})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?"
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{sized}|{other})(?![A-Za-z0-9])"
+
+
 @dataclass(frozen=True)
 class Kind:
     """One kind of personal data; ``score`` is what a valid hit has without context."""
@@ -102,7 +138,7 @@ KINDS = (
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda hit: _digit_count(hit, 10, 15), 0.7, "phone|call|tel|mobile|fax"),
     Kind(
         "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+        _iban_pattern(),
         mod97_valid,
         0.8,
         "iban|account|bank",

@@ -93,6 +93,13 @@ def test_personal_data_is_validated_and_masked(spark):
     assert row.text == "mail [EMAIL], card [CARD] not 4111 1111 1111 1112, IBAN [IBAN], 10.0.0.256 [IP]"
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Published example numbers, in sentences made up for the test.
+    texts = ["pay BE68539007547034 BIC GEBABEBB", "ES91 2100 0418 4502 0005 1332 BIC X", "NO93 8601 1117 947 AND 12"]
+    rows = pii.redact(pii.find_pii(spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1))).collect()
+    assert [r.text for r in rows] == ["pay [IBAN] BIC GEBABEBB", "[IBAN] BIC X", "[IBAN] AND 12"]
+
+
 def test_encoding_round_trip(docs):
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:

@@ -30,7 +30,8 @@ BLOCK_BYTES = 8_000_000
 BACKOFF = 0.4
 
 _ASKED = StructType([StructField("bucket", LongType()), StructField("block", LongType())] + [StructField(n, BinaryType()) for n in ("low", "high", "times")])
-_TOTALS = StructType([StructField("block", LongType()), StructField("bucket", LongType()), StructField("totals", BinaryType())])
+#: ``elsewhere``: occurrences in other blocks, mostly 0.
+_TOTALS = StructType([StructField("block", LongType()), StructField("bucket", LongType()), StructField("elsewhere", BinaryType())])
 _IN_BUCKET = np.uint64((1 << 40) - 1)
 
 
@@ -64,12 +65,14 @@ def _ask(block: pa.Table, order: int, buckets: int) -> pa.Table:
     grams = _Grams(block["text"].combine_chunks(), order, buckets)
     cuts = np.searchsorted(grams.keys, np.arange(buckets + 1, dtype="u8") << np.uint64(40))
     parts = [slice(cuts[b], cuts[b + 1]) for b in range(buckets)]
+    # Keys travel as steps from one to the next, whose high bytes are nearly all 0 and compress.
+    steps = [np.diff(grams.keys[p] & _IN_BUCKET, prepend=np.uint64(0)) for p in parts]
     return pa.table(
         {
             "bucket": pa.array(range(buckets), pa.int64()),
             "block": pa.array([block["block"][0].as_py()] * buckets, pa.int64()),
-            "low": pa.array([grams.keys[p].astype("u4").tobytes() for p in parts], pa.binary()),
-            "high": pa.array([(grams.keys[p] >> np.uint64(32)).astype("u1").tobytes() for p in parts], pa.binary()),
+            "low": pa.array([s.astype("u4").tobytes() for s in steps], pa.binary()),
+            "high": pa.array([(s >> np.uint64(32)).astype("u1").tobytes() for s in steps], pa.binary()),
             "times": pa.array([grams.times[p].astype("u4").tobytes() for p in parts], pa.binary()),
         }
     )
@@ -79,13 +82,13 @@ def _sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: dict[int, list[tuple[int, np.ndarray, np.ndarray]]] = {}
     for batch in batches:
         for row in batch.to_pylist():
-            keys = np.frombuffer(row["low"], "u4") | np.frombuffer(row["high"], "u1").astype("u8") << np.uint64(32)
-            held.setdefault(row["bucket"], []).append((row["block"], keys, np.frombuffer(row["times"], "u4")))
+            steps = np.frombuffer(row["low"], "u4") | np.frombuffer(row["high"], "u1").astype("u8") << np.uint64(32)
+            held.setdefault(row["bucket"], []).append((row["block"], np.cumsum(steps), np.frombuffer(row["times"], "u4")))
     for bucket, parts in held.items():
         keys, which = np.unique(np.concatenate([p[1] for p in parts]), return_inverse=True)
         totals = np.bincount(which, np.concatenate([p[2] for p in parts]), len(keys)).astype("i8")
         for part, own in zip(parts, np.split(which, np.cumsum([len(p[1]) for p in parts])[:-1]), strict=True):
-            columns = [pa.array([part[0]]), pa.array([bucket]), pa.array([totals[own].tobytes()], pa.binary())]
+            columns = [pa.array([part[0]]), pa.array([bucket]), pa.array([(totals[own] - part[2]).tobytes()], pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, _TOTALS.names)
 
 
@@ -103,8 +106,8 @@ def _score(block: pa.Table, answers: pa.Table, order: int, buckets: int, size: i
     if not len(grams.rows):
         return np.zeros(n, "i8"), np.zeros(n)
     by_bucket = np.argsort(answers["bucket"].to_numpy())
-    packed = answers["totals"].to_pylist()
-    totals = np.frombuffer(b"".join(packed[i] for i in by_bucket), "i8")
+    packed = answers["elsewhere"].to_pylist()
+    totals = np.frombuffer(b"".join(packed[i] for i in by_bucket), "i8") + grams.times
     own_words = np.bincount(grams.rows, minlength=n)
     # Occurrences in other texts only.
     others = []
@@ -122,7 +125,7 @@ def _score(block: pa.Table, answers: pa.Table, order: int, buckets: int, size: i
     return own_words, np.bincount(grams.rows, value, n)
 
 
-def score_texts(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", order: int = 2) -> DataFrame:
+def score_texts(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", order: int = 3) -> DataFrame:
     """(id, n_words, log_score, perplexity) of each row; ``order`` is the length of the longest n-grams."""
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))

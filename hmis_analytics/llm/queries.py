@@ -103,5 +103,5 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def text_perplexity(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: how well the other documents' word pairs predict it."""
+    """Per document: how well the other documents' runs of up to three words predict it."""
     return language_model.score_texts(table(spark, folder, "documents"))

@@ -147,6 +147,30 @@ def test_scores_of_texts_without_words_are_null(docs):
     assert all((r.log_score is None) == (r.n_words == 0) for r in rows)
 
 
+def test_scores_match_backoff_over_three_words(docs, monkeypatch):
+    texts = [WORD.findall((t or "").lower()) for t in made_up_texts()]
+    often = [Counter(tuple(t[i : i + k]) for i in range(len(t) - k + 1)) for t in texts for k in (1, 2, 3)]
+    own = [sum(often[3 * i : 3 * i + 3], Counter()) for i in range(len(texts))]
+    every = sum(own, Counter())
+    size = sum(map(len, texts))
+
+    def score(doc: int) -> float:
+        others, words, value = every - own[doc], texts[doc], 0.0
+        for i in range(len(words)):
+            for k in (3, 2, 1):
+                gram = tuple(words[i - k + 1 : i + 1]) if i >= k - 1 else None
+                if k == 1:
+                    value += np.log(0.4**2 * max(others[gram], 0.4) / (size - len(words)))
+                elif gram and others[gram] and others[gram[:-1]]:
+                    value += np.log(0.4 ** (3 - k) * others[gram] / others[gram[:-1]])
+                    break
+        return value
+
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 1000)
+    found = {r.doc_id: r.log_score for r in language_model.score_texts(docs).collect() if r.n_words}
+    assert found == pytest.approx({i: score(i) for i, t in enumerate(texts) if t})
+
+
 def test_a_batch_counts_once(spark, scratch):
     rows = spark.createDataFrame([("a", None, "v", 5, 1), ("a", None, "v", 2, 1)], "source string, lang string, tokenizer string, n_tokens long, sign int")
     assert token_counts.apply_batch(rows, scratch, "one")

@@ -10,8 +10,11 @@ every other is avoided in two steps that lose none:
   stretches that are equal are settled at once.
 * Stretches that share a fingerprint but differ meet in shards, each with a
   suffix array refined as by Larsson and Sadakane and common prefixes by
-  Kasai's rule. Stretches of one fingerprint that exceed a shard are spread
-  over several, which are merged by binary search in each other's arrays.
+  Kasai's rule.
+* Where the differing stretches of one fingerprint exceed a shard, as at the
+  edges of a passage in very many texts, they are cut again into their single
+  strings. These fall to the fingerprint of the whole string, so they spread
+  over all tasks, and equal ones still meet.
 
 Texts are known by a 64-bit fingerprint; copies of a text are settled
 without looking inside. A stretch that many texts share leaves each slice of
@@ -84,13 +87,29 @@ def stretches(column: pa.Array, keys: np.ndarray, length: int, gram: int) -> lis
     change = (np.diff(fits) > 1) | (np.diff(least[fits]) != 0) | (np.diff(row[fits]) != 0) | (values[fits] == least[fits])[:-1]
     begin = fits[np.append(True, change)]
     end = fits[np.append(change, True)] + length
-    whole = prints.of(begin, end)
-    order = np.lexsort((begin, whole, least[begin]))
-    begin, end, whole = begin[order], end[order], whole[order]
-    value, own = least[begin], row[begin]
+    own = row[begin]
+    return _with_state(least[begin], prints.of(begin, end), keys[own], begin - at[own], end - at[own])
+
+
+def _with_state(value: np.ndarray, whole: np.ndarray, key: np.ndarray, begin: np.ndarray, end: np.ndarray) -> list[np.ndarray]:
+    """Stretches of a slice as the columns of ``_STRETCHES``, like ones side by side."""
+    order = np.lexsort((begin, key, whole, value))
+    value, whole, key, begin, end = (c[order] for c in (value, whole, key, begin, end))
     same = np.append(False, (value[1:] == value[:-1]) & (whole[1:] == whole[:-1]))
     state = np.where(same, SETTLED, np.where(np.append(same[1:], False), SHARED, ALONE))
-    return [value.view("i8"), whole.view("i8"), keys[own], (begin - at[own]).astype("i4"), (end - at[own]).astype("i4"), state.astype("i4")]
+    return [value.view("i8"), whole.view("i8"), key, begin.astype("i4"), end.astype("i4"), state.astype("i4")]
+
+
+def single_strings(column: pa.Array, keys: np.ndarray, cuts: list[list[dict]], length: int) -> list[np.ndarray]:
+    """Every string of ``length`` bytes in the cuts of each text, as a stretch of its own fingerprint."""
+    data, at = text_bytes(column)
+    row = np.repeat(np.arange(len(cuts)), [len(c) for c in cuts])
+    first = np.array([c["start"] for own in cuts for c in own], "i8")
+    many = np.array([c["end"] for own in cuts for c in own], "i8") - first - length + 1
+    row, inner = np.repeat(row, many), np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+    start = np.repeat(first, many) + inner
+    prints = Prints(data).of(at[row] + start, at[row] + start + length)
+    return _with_state(prints, prints, keys[row], start, start + length)
 
 
 _MET = StructType([*_STRETCHES.fields, StructField("open", BooleanType())])
@@ -200,7 +219,13 @@ def repeated_spans(rows: list[tuple[int, int, int, bytes]], length: int, shard_b
     return spans
 
 
-def find_repeats(texts: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
+def frequent_prints(met: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """(least,): fingerprints whose open stretches exceed a shard."""
+    sizes = met.where("open").groupBy("least").agg(F.sum((F.col("end") - F.col("start")).cast("long")).alias("size"))
+    return sizes.where(F.col("size") > shard_bytes).select("least")
+
+
+def find_repeats(texts: DataFrame, length: int = LENGTH, gram: int = GRAM, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """(text_key, start, end): bytes of distinct texts (text_key, text) covered by strings that occur elsewhere."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,8 +237,26 @@ def find_repeats(texts: DataFrame, length: int = LENGTH, gram: int = GRAM) -> Da
     # What is settled already needs no company and is spread by its text.
     place = F.when(F.col("state") == SETTLED, F.col("text_key")).otherwise(F.col("least"))
     met = texts.mapInArrow(cut, _STRETCHES).repartition(place).mapInArrow(_meet, _MET).checkpoint()
+    spans = met.where(F.col("state") == SETTLED).select("text_key", "start", "end")
+
+    def with_cuts(stretches: DataFrame) -> DataFrame:
+        wanted = stretches.groupBy("text_key").agg(F.collect_list(F.struct("least", "whole", "start", "end")).alias("cuts"))
+        return texts.join(wanted, "text_key").dropDuplicates(["text_key"])
+
+    def cut_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            keys, cuts = batch.column("text_key").to_numpy(), batch.column("cuts").to_pylist()
+            found = single_strings(batch.column("text"), keys, cuts, length)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], _STRETCHES.names)
+
+    opened = met.where("open")
+    frequent = frequent_prints(met, shard_bytes).checkpoint()  # at most one for each shard's worth of input
+    if not frequent.isEmpty():
+        strings = with_cuts(opened.join(F.broadcast(frequent), "least", "left_semi")).mapInArrow(cut_again, _STRETCHES)
+        again = strings.repartition(place).mapInArrow(_meet, _MET)
+        spans = spans.unionAll(again.where(F.col("state") == SETTLED).select("text_key", "start", "end"))
+        opened = opened.join(F.broadcast(frequent), "least", "left_anti")
 
-    wanted = met.where("open").groupBy("text_key").agg(F.collect_list(F.struct("least", "whole", "start", "end")).alias("cuts"))
     bodies = StructType([_BYTES["least"], _BYTES["text_key"], _BYTES["start"], _BYTES["body"]])
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,14 +277,14 @@ def find_repeats(texts: DataFrame, length: int = LENGTH, gram: int = GRAM) -> Da
         size = 0
 
         def settle(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
-            spans = repeated_spans(rows, length) if rows else []
+            spans = repeated_spans(rows, length, shard_bytes) if rows else []
             return pa.RecordBatch.from_arrays(
                 [pa.array([s[k] for s in spans], t) for k, t in enumerate((pa.int64(), pa.int32(), pa.int32()))], _SPANS.names
             )
 
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if size > SHARD_BYTES and row[0] != held[-1][0]:
+                if size > shard_bytes and row[0] != held[-1][0]:
                     yield settle(held)
                     held, size = [], 0
                 held.append(row)
@@ -249,17 +292,18 @@ def find_repeats(texts: DataFrame, length: int = LENGTH, gram: int = GRAM) -> Da
         yield settle(held)
 
     compared = (
-        texts.join(wanted, "text_key")
-        .dropDuplicates(["text_key"])
+        with_cuts(opened)
         .mapInArrow(fetch, bodies)
         .repartition("least")
         .sortWithinPartitions("least")
         .mapInArrow(compare, _SPANS)
     )
-    return met.where(F.col("state") == SETTLED).select("text_key", "start", "end").unionAll(compared)
+    return spans.unionAll(compared)
 
 
-def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGTH, gram: int = GRAM) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, text_col: str = "text", length: int = LENGTH, gram: int = GRAM, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
     """Replace ``text_col`` by ``kept`` (the remaining bytes) with ``n_bytes``, ``n_removed`` and ``n_spans``."""
     ensure_checkpoint_dir(docs.sparkSession)
     body = F.coalesce(F.col(text_col), F.lit(""))
@@ -272,7 +316,7 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGTH
         .select("text_key", F.lit(0).alias("start"), "end")
     )
     spans = (
-        find_repeats(texts, length, gram)
+        find_repeats(texts, length, gram, shard_bytes)
         .unionAll(copies)
         .groupBy("text_key")
         .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_spans"))

@@ -130,6 +130,22 @@ def test_repeated_bytes_match_all_positions(docs):
         assert row.kept == bytes(b for i, b in enumerate(own) if i not in gone)
 
 
+def test_a_passage_in_most_texts_is_cut_again(spark, monkeypatch):
+    rng = random.Random(3)
+    passage = " ".join(str(rng.random()) for _ in range(8))
+    texts = [f"{rng.random()} {rng.random()} {passage} {rng.random()} {rng.random()} {rng.random()}" for _ in range(60)]
+    held = []
+    whole = repeats.frequent_prints
+    monkeypatch.setattr(repeats, "frequent_prints", lambda met, size: held.append(whole(met, size).count()) or whole(met, size))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    often = Counter(t[i : i + 50] for t in texts for i in range(len(t) - 49))
+    for row in repeats.remove_repeats(docs, length=50, gram=20, shard_bytes=1000).collect():
+        own = texts[row.doc_id]
+        gone = {i + k for i in range(len(own) - 49) if often[own[i : i + 50]] > 1 for k in range(50)}
+        assert gone and row.kept.decode() == "".join(c for i, c in enumerate(own) if i not in gone)
+    assert held[0] > 0
+
+
 def test_main_text_and_shared_lines(spark):
     pages = [
         (1, "http://h.org/a/1", "<div>Site</div><div>First &amp; own</div><div>Imprint</div>"),

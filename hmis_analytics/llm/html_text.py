@@ -2,18 +2,20 @@
 
 A page is cut into lines at its block elements; menus, forms, scripts and
 other furniture that says what it is goes with its element. Where a page
-marks its article, that is the main text. What other pages hold beside their
-own text they share with pages close by: within each host pages are sorted by
+marks its article, only lines in it count. What pages hold beside their own
+text they share with pages close by: within each host pages are sorted by
 URL path, each one's lines are aligned with those of the nearest URL by their
-longest common subsequence, and the shared lines are deleted.
+longest common subsequence, and the shared lines are deleted. Copies and near
+copies share their own text too, so a page is compared with the nearest URL
+that is neither.
 
 The sort deals pages out by ranges of host and path, so a host with a third
 of all pages takes a third of the partitions; the first and last page of a
-partition have one neighbour less.
+partition have neighbours on one side only.
 
 Defined results: NULL and empty pages give an empty text; a page without a
-URL is sorted first and still extracted; a page all of whose lines its
-neighbour has too (a copy) keeps them; columns named like a result are
+URL is sorted first and still extracted; a page with nothing but copies and
+near copies close by keeps all its lines; columns named like a result are
 replaced.
 """
 
@@ -22,7 +24,6 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 from os.path import commonprefix
 
 import pyarrow as pa
@@ -30,6 +31,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+#: Pages on either side that a page may be compared with.
+NEAR = 4
+#: Characters from which a line reads as text, not as a label.
+PROSE = 40
+#: Shares of a page's characters that a near copy has in common lines of text, or in common lines of any length.
+ALIKE, COPIED = 0.5, 0.8
+
 #: Elements that never hold main text, and those that do only inside an article.
 FURNITURE = frozenset("nav footer aside form button select textarea iframe object svg noscript template dialog menu head".split())
 OUTSIDE_ONLY = frozenset(["header"])
@@ -101,11 +109,39 @@ def page_lines(page: str) -> tuple[list[str], list[str]]:
     return inside, outside
 
 
-def without_shared(lines: list[str], neighbour: list[str]) -> list[str]:
-    """The lines that are not part of a longest common subsequence with a neighbour's lines."""
-    shared = SequenceMatcher(None, lines, neighbour, autojunk=False).get_matching_blocks()
-    gone = {i for a, _, size in shared for i in range(a, a + size)}
-    return [line for i, line in enumerate(lines) if i not in gone] or lines
+def common_lines(lines: list[str], other: list[str]) -> set[int]:
+    """Places in ``lines`` of a longest common subsequence with ``other``."""
+    places: dict[str, int] = {}
+    for i, line in enumerate(lines):
+        places[line] = places.get(line, 0) | 1 << i
+    other = [line for line in other if line in places]
+    # Bit i of a row is 0 where line i makes the subsequence with the other's lines so far longer.
+    full = (1 << len(lines)) - 1
+    rows = [full]
+    for line in other:
+        met = rows[-1] & places[line]
+        rows.append((rows[-1] + met | rows[-1] - met) & full)
+    found, i, j = set(), len(lines) - 1, len(other)
+    while i >= 0 and j:
+        if rows[j] >> i & 1:
+            i -= 1
+        elif rows[j - 1] >> i & 1:
+            found.add(i)
+            i, j = i - 1, j - 1
+        else:
+            j -= 1
+    return found
+
+
+def own_lines(lines: list[str], neighbours: list[list[str]]) -> list[str]:
+    """The lines not shared with the first neighbour that is no copy or near copy."""
+    size = sum(map(len, lines))
+    for other in neighbours:
+        shared = common_lines(lines, other)
+        common = [len(lines[i]) for i in shared]
+        if sum(common) < COPIED * size and sum(n for n in common if n >= PROSE) < ALIKE * size:
+            return [line for i, line in enumerate(lines) if i not in shared]
+    return lines
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", url_col: str = "url", text_col: str = "text") -> DataFrame:
@@ -121,20 +157,17 @@ def extract_text(pages: DataFrame, html_col: str = "html", url_col: str = "url",
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), *texts], parsed.names)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before: tuple[str, str] | None = None
+        before: list[tuple[str, list[str]]] = []
         for batch in batches:
-            urls = [u or "" for u in batch.column(url_col).to_pylist()]
-            inside, outside = batch.column("_inside").to_pylist(), batch.column("_outside").to_pylist()
+            columns = (batch.column(n).to_pylist() for n in (url_col, "_inside", "_outside"))
+            pages = before + [(url or "", (inside or outside).split("\n")) for url, inside, outside in zip(*columns, strict=True)]
             texts = []
-            for i, url in enumerate(urls):
-                near = [x for x in (before, (urls[i + 1], outside[i + 1]) if i + 1 < len(urls) else None) if x]
-                near = [x for x in near if _host(x[0]) == _host(url)]
-                before = (url, outside[i])
-                if inside[i] or not near:
-                    texts.append(inside[i] or outside[i])
-                else:
-                    closest = max(near, key=lambda x: len(commonprefix([x[0], url])))
-                    texts.append("\n".join(without_shared(outside[i].split("\n"), closest[1].split("\n"))))
+            for i in range(len(before), len(pages)):
+                url, lines = pages[i]
+                near = [x for x in pages[max(i - NEAR, 0) : i][::-1] + pages[i + 1 : i + 1 + NEAR] if _host(x[0]) == _host(url)]
+                near.sort(key=lambda x: -len(commonprefix([x[0], url])))
+                texts.append("\n".join(own_lines(lines, [x[1] for x in near])))
+            before = pages[-NEAR:]
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(texts, pa.string())], [*names, text_col])
 
     place = [F.regexp_extract(url_col, r"^[a-z]*:?//([^/?#]*)", 1), F.regexp_extract(url_col, r"^[a-z]*:?//[^/?#]*([^?#]*)", 1)]

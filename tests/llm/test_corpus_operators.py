@@ -157,6 +157,33 @@ def test_main_text_and_shared_lines(spark):
     assert {r.page_id: r.text for r in found.collect()} == {1: "First & own", 2: "Second", 3: "Kept\ntext", 4: ""}
 
 
+def test_shared_lines_inside_articles(spark):
+    own = {1: "The first page tells of rivers and boats", 2: "Another one is about houses on hills", 4: "The last speaks of roads"}
+    own[3] = own[2]  # a copy under another URL
+    pages = [(i, f"http://h.org/a/{i}", f"<main><div>Home</div><p>{t}</p><div>Read more</div></main>") for i, t in own.items()]
+    found = html_text.extract_text(spark.createDataFrame(pages, "page_id int, url string, html string").coalesce(1))
+    assert {r.page_id: r.text for r in found.collect()} == own
+
+
+def test_near_copies_keep_their_text():
+    part = "A long first part that both versions of the page have"
+    page, edited, other = (["Home", *x, "Read more"] for x in ([part, "then one end"], [part, "and another"], ["Else"]))
+    assert html_text.own_lines(page, [edited, other]) == page[1:-1]
+    assert html_text.own_lines(page, [page]) == page
+
+
+def test_common_lines_are_a_longest_subsequence():
+    rng = random.Random(2)
+    for _ in range(200):
+        a, b = ([rng.choice("abcd") for _ in range(rng.randrange(12))] for _ in range(2))
+        best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                best[i + 1][j + 1] = best[i][j] + 1 if x == y else max(best[i][j + 1], best[i + 1][j])
+        found, rest = html_text.common_lines(a, b), iter(b)
+        assert len(found) == best[-1][-1] and all(a[i] in rest for i in sorted(found))
+
+
 def test_scores_of_texts_without_words_are_null(docs):
     rows = language_model.score_texts(docs).collect()
     assert len(rows) == docs.count()

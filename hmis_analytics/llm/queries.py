@@ -11,9 +11,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hmis_analytics.llm import bpe, decontamination, html_text, jaccard, language_model, pii, quality_rules, repeats, toxicity
+from hmis_analytics.llm import (
+    bpe,
+    decontamination,
+    filter_audit,
+    html_text,
+    jaccard,
+    language_model,
+    pii,
+    quality_rules,
+    repeats,
+    sentence_pieces,
+    spelling,
+    toxicity,
+)
 
 VOCABULARY = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -105,3 +119,27 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def text_perplexity(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how well the other documents' runs of up to three words predict it."""
     return language_model.score_texts(table(spark, folder, "documents"))
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its sentence pieces, the source bytes they cover, and digests of the ids and the decoded text."""
+    model = sentence_pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return sentence_pieces.encode_pieces(docs, model, decoded_col="decoded", remembered=700_000).select(
+        "doc_id",
+        F.size("piece_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("piece_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.element_at("piece_ends", -1).cast("long").alias("n_bytes"),
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source, order of the five filters and step: what the step removes, keeps and loses."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    return filter_audit.audit_filters(docs.select("doc_id", "text", "source"), labels.select("doc_id", "quality", "toxic"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Per word with planted slips: its near words, and the common form that it is a variant of."""
+    return spelling.group_variants(spelling.count_words(table(spark, folder, "documents").select("doc_id", "text")))

@@ -23,7 +23,7 @@ from hmis_analytics.functions.calendar import (
     year_month_label,
 )
 from hmis_analytics.functions.flags import is_explicit_zero, is_late, is_missing
-from hmis_analytics.functions.numeric import mean_of_tenths, percent
+from hmis_analytics.functions.numeric import exact, mean_of_tenths, percent
 
 __all__ = [
     "followup_flag",
@@ -44,4 +44,5 @@ __all__ = [
     "is_missing",
     "percent",
     "mean_of_tenths",
+    "exact",
 ]

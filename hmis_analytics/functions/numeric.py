@@ -26,3 +26,12 @@ def mean_of_tenths(values: Column) -> Column:
     tenths = F.round(values * 10).cast("long")
     total, n = F.sum(tenths), F.count(tenths)
     return F.when(n > 0, F.floor((total * 2 + n) / (n * 2)) / 10)
+
+
+def exact(value: Column) -> Column:
+    """A double as the decimal number it is written as, so that sums and comparisons hold exactly.
+
+    Six places after the point and 18 digits before it; a greater number gives NULL. Sums and small
+    multiples of such numbers still fit Spark's 38 digits without losing places.
+    """
+    return value.try_cast("decimal(24,6)")

@@ -15,10 +15,12 @@ from hmis_analytics.operators import (
     checks,
     dedup,
     drift,
+    forms,
     gaps,
     hierarchy,
     ingest,
     metadata,
+    peers,
     quality,
     reports,
     series,
@@ -30,6 +32,7 @@ from hmis_analytics.plans.incremental import incremental_fact_load
 from hmis_analytics.plans.publish import publish_fact, read_fact, write_fact
 from hmis_analytics.plans.resumable import committed_rows
 from hmis_analytics.plans.resumable import resumable_ingest as run_resumable_ingest
+from hmis_analytics.plans.restatement import restatement_history as restate
 from hmis_analytics.plans.warehouse import build_warehouse as build
 from hmis_analytics.session import new_run_dir
 from hmis_analytics.sources.sinks import write_table
@@ -40,6 +43,13 @@ def _chain(spark: SparkSession, data_dir: str) -> RecordChain:
     return RecordChain(ExportTables(spark, data_dir))
 
 
+def _published(df: DataFrame, name: str) -> DataFrame:
+    """Write a result as a table in a fresh folder, and read it back."""
+    path = f"{new_run_dir(df.sparkSession, name)}/{name}"
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # --- ingest -----------------------------------------------------------------
 
 
@@ -52,10 +62,7 @@ def ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records missing the element, period or org unit, written as a table."""
-    path = f"{new_run_dir(spark, 'quarantine')}/quarantine/schema_violations"
-    chain = _chain(spark, data_dir)
-    write_table(chain.quarantine, path)
-    return spark.read.schema(chain.quarantine.schema).parquet(path)
+    return _published(_chain(spark, data_dir).quarantine, "quarantined_rows")
 
 
 def ingest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,25 +100,19 @@ def resolve_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     return _chain(spark, data_dir).resolved
 
 
-def _side_output(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = f"{new_run_dir(spark, 'unresolved')}/unresolved/{name}"
-    write_table(df, path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def unresolved_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid records whose data element is unknown, written as a side output and read back."""
-    return _side_output(spark, _chain(spark, data_dir).unresolved_elements(), "data_elements")
+    return _published(_chain(spark, data_dir).unresolved_elements(), "unresolved_data_elements")
 
 
 def unresolved_combos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid records whose option combo is unknown or NULL, written as a side output and read back."""
-    return _side_output(spark, _chain(spark, data_dir).unresolved_combos(), "category_option_combos")
+    return _published(_chain(spark, data_dir).unresolved_combos(), "unresolved_category_option_combos")
 
 
 def unresolved_org_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid records whose org unit is not in the tree, written as a side output and read back."""
-    return _side_output(spark, _chain(spark, data_dir).unresolved_org_units(), "org_units")
+    return _published(_chain(spark, data_dir).unresolved_org_units(), "unresolved_org_units")
 
 
 def unresolved_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +182,7 @@ def _completeness(chain: RecordChain) -> DataFrame:
 
 def facility_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed values reported per unit and period against the indicators the country expects."""
-    return _completeness(_chain(spark, data_dir))
+    return _published(_completeness(_chain(spark, data_dir)), "facility_completeness")
 
 
 def facility_completeness_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,12 +216,12 @@ def element_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_data_element(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data-element dimension: the element lookup of the latest snapshot."""
-    return metadata.element_lookup(ExportTables(spark, data_dir).metadata_exports)
+    return _published(metadata.element_lookup(ExportTables(spark, data_dir).metadata_exports), "dim_data_element")
 
 
 def dim_org_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Org-unit dimension of the units seen in the records, with their geography names."""
-    return star.dim_org_unit(_chain(spark, data_dir).hierarchy)
+    return _published(star.dim_org_unit(_chain(spark, data_dir).hierarchy), "dim_org_unit")
 
 
 def dim_org_unit_from_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,12 +232,12 @@ def dim_org_unit_from_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Period dimension: each observed period with month bounds and calendar labels."""
-    return star.dim_period(_chain(spark, data_dir).valid)
+    return _published(star.dim_period(_chain(spark, data_dir).valid), "dim_period")
 
 
 def dim_program(spark: SparkSession, data_dir: str) -> DataFrame:
     """Programme dimension: one row per programme row with its element list."""
-    return star.dim_program(ExportTables(spark, data_dir).programs)
+    return _published(star.dim_program(ExportTables(spark, data_dir).programs), "dim_program")
 
 
 def program_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,7 +255,7 @@ def fact_service_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def service_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of typed values per health area and quarter."""
-    return reports.service_volumes(_chain(spark, data_dir).fact)
+    return _published(reports.service_volumes(_chain(spark, data_dir).fact), "service_volumes")
 
 
 def service_volumes_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,12 +281,12 @@ def zero_periods_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_underreporters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per health area, the units with the five highest zero counts, ties included."""
-    return reports.top_underreporters(_chain(spark, data_dir).fact)
+    return _published(reports.top_underreporters(_chain(spark, data_dir).fact), "top_underreporters")
 
 
 def reporting_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country and period, units that reported against level-4 units seen in the country."""
-    return reports.reporting_rate(_chain(spark, data_dir).fact)
+    return _published(reports.reporting_rate(_chain(spark, data_dir).fact), "reporting_rate")
 
 
 def district_reporting_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,12 +302,12 @@ def reporting_rate_from_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean facility completeness per country and period."""
-    return reports.country_completeness(_completeness(_chain(spark, data_dir)))
+    return _published(reports.country_completeness(_completeness(_chain(spark, data_dir))), "country_completeness")
 
 
 def low_completeness_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries below 80 percent mean completeness in at least three periods."""
-    return reports.low_completeness_countries(reports.country_completeness(_completeness(_chain(spark, data_dir))))
+    return _published(reports.low_completeness_countries(reports.country_completeness(_completeness(_chain(spark, data_dir)))), "low_completeness_countries")
 
 
 def country_completeness_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -333,7 +334,7 @@ def facility_completeness_resolved(spark: SparkSession, data_dir: str) -> DataFr
 
 def element_country_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every element and country of the fact, whether any record exists (long form)."""
-    return reports.element_country_coverage(_chain(spark, data_dir).fact)
+    return _published(reports.element_country_coverage(_chain(spark, data_dir).fact), "element_country_coverage")
 
 
 def late_reporting_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -416,12 +417,12 @@ def metadata_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_over_month_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change of each element's monthly district total against the previous calendar month."""
-    return series.month_over_month(_chain(spark, data_dir).fact)
+    return _published(series.month_over_month(_chain(spark, data_dir).fact), "month_over_month_district")
 
 
 def rolling_average_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-calendar-month rolling mean of each unit's monthly element totals."""
-    return series.rolling_average(_chain(spark, data_dir).fact)
+    return _published(series.rolling_average(_chain(spark, data_dir).fact), "rolling_average_monthly")
 
 
 def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -527,10 +528,7 @@ def approx_reporting_facilities(spark: SparkSession, data_dir: str) -> DataFrame
 
 def contract_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contract report of the fact, written as a table and read back."""
-    report = checks.contract_report(_chain(spark, data_dir).fact)
-    path = f"{new_run_dir(spark, 'contract')}/contract_report"
-    write_table(report, path)
-    return spark.read.schema(report.schema).parquet(path)
+    return _published(checks.contract_report(_chain(spark, data_dir).fact), "contract_report")
 
 
 def contract_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -584,3 +582,71 @@ def data_entry_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def element_reporting_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country, element and period, the share of the country's facilities that reported it."""
     return reports.element_reporting_rate(_chain(spark, data_dir).fact)
+
+
+# --- history ----------------------------------------------------------------
+
+
+def restatement_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's service volume as it was known at the end of every later month."""
+    chain = _chain(spark, data_dir)
+    rows = chain.valid.unionByName(_delivery(chain.tables))
+    return _published(restate(chain, rows, chain.tables.value_exports), "restatement_history")
+
+
+def dim_data_element_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data-element dimension with the time each definition was valid."""
+    return _published(drift.definition_history(ExportTables(spark, data_dir).metadata_exports), "dim_data_element_history")
+
+
+def element_type_drift_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose typed value changes between the two latest snapshots."""
+    chain = _chain(spark, data_dir)
+    return drift.retyped_values(chain.valid, chain.tables.metadata_exports)
+
+
+# --- units against their peers and their past -------------------------------
+
+
+def _unit_totals(chain: RecordChain) -> DataFrame:
+    return peers.unit_totals(dedup.latest_rows(chain.valid, carry=[]), chain.elements)
+
+
+def unit_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facility totals far from those of other facilities for the same element and month."""
+    c = _chain(spark, data_dir)
+    return peers.unit_outliers(_unit_totals(c), c.tables.org_units, c.tables.org_units_rows)
+
+
+def filled_service_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly volumes per country and element with silent facilities filled in from their own past."""
+    c = _chain(spark, data_dir)
+    t = c.tables
+    filled = peers.filled_volumes(
+        _unit_totals(c), reports.additive_elements(t.metadata_exports), t.data_sets, t.data_set_units, t.org_units, t.org_units_rows
+    )
+    return _published(filled, "filled_service_volumes")
+
+
+# --- reporting forms --------------------------------------------------------
+
+
+def reporting_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of facility-months whose first record arrived by the deadline of its form."""
+    c = _chain(spark, data_dir)
+    return forms.reporting_timeliness(c.valid, c.tables.value_exports, c.tables.data_sets, c.tables.data_set_units)
+
+
+def completion_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports marked complete without values, and reports with values never marked complete."""
+    c = _chain(spark, data_dir)
+    return forms.completion_mismatches(c.valid, c.tables.data_sets, c.tables.data_set_units, c.tables.data_set_completions)
+
+
+def _form_rates(t: ExportTables) -> DataFrame:
+    return forms.reporting_rates(t.data_sets, t.data_set_units, t.data_set_completions, t.org_units, t.org_units_rows)
+
+
+def data_set_reporting_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reporting rate and on-time rate of every form, per district and month."""
+    return _published(_form_rates(ExportTables(spark, data_dir)), "data_set_reporting_rates")

@@ -6,9 +6,13 @@ comparison is a full outer join of per-UID value sets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hmis_analytics.functions import typed_value
+from hmis_analytics.operators.joins import bounded
+from hmis_analytics.operators.metadata import element_entries
+
 # Element fields compared between snapshots, in output order.
 ELEMENT_FIELDS = [
     "aggregationType",
@@ -109,3 +113,67 @@ def metadata_duplicates(metadata_exports: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("entries"), F.array_sort(F.collect_set("e.name")).alias("names"))
         .where(F.col("entries") >= 2)
     )
+
+
+def definition_history(metadata_exports: DataFrame) -> DataFrame:
+    """Each element definition and when it was valid, over all snapshots.
+
+    A definition is a distinct (UID, name, value type). It has one row per
+    unbroken run of successive snapshots that hold it, so one that vanishes
+    and returns has two. Snapshots are few: their order is one small window.
+    """
+    order = Window.orderBy("snapshot_id")
+    snapshots = metadata_exports.select(
+        "snapshot_id",
+        "date",
+        F.row_number().over(order).alias("place"),
+        F.lead("date").over(order).alias("next_date"),
+        F.lead("snapshot_id").over(order).isNull().alias("latest"),
+    )
+    definition = {"dataElement_uid": "id", "dataElement_name": "name", "valueType": "valueType"}
+    held = element_entries(metadata_exports, latest_only=False)
+    held = held.select("snapshot_id", *(F.col(c).alias(name) for name, c in definition.items())).distinct()
+    # Within a run, the place among all snapshots and the place among the definition's own grow together.
+    own = F.row_number().over(Window.partitionBy(*definition).orderBy("place"))
+    runs = held.join(bounded(snapshots), "snapshot_id").withColumn("run", F.col("place") - own)
+    end = F.max_by(F.struct("next_date", "latest"), "place")
+    return (
+        runs.groupBy(*definition, "run")
+        .agg(F.min("snapshot_id").alias("first_snapshot_id"), F.min_by("date", "place").alias("valid_from"), end.alias("end"))
+        .select(
+            *definition, "first_snapshot_id", "valid_from", F.col("end.next_date").alias("valid_to"), F.col("end.latest").alias("is_current")
+        )
+    )
+
+
+def retyped_values(rows: DataFrame, metadata_exports: DataFrame) -> DataFrame:
+    """Records that read differently under the two latest snapshots, because their element was retyped.
+
+    Elements with several value types in one snapshot are left out, since
+    their records have no single reading to compare.
+    """
+    entries = two_latest(metadata_exports).select("side", F.inline("dataElements"))
+    # A struct keeps NULL as a value of its own.
+    sides = entries.groupBy(F.col("id").alias("dataElement_uid")).agg(
+        *(F.collect_set(F.when(F.col("side") == side, F.struct("valueType"))).alias(side) for side in ("old", "new"))
+    )
+    retyped = sides.where((F.size("old") == 1) & (F.size("new") == 1)).select(
+        "dataElement_uid", *(F.col(side)[0]["valueType"].alias(f"{side}_valueType") for side in ("old", "new"))
+    )
+    retyped = retyped.where(~F.col("old_valueType").eqNullSafe(F.col("new_valueType")))
+    read = rows.join(bounded(retyped), "dataElement_uid").withColumns(
+        {f"{side}_typed_value": typed_value("raw_value", f"{side}_valueType") for side in ("old", "new")}
+    )
+    return read.where(~F.col("old_typed_value").eqNullSafe(F.col("new_typed_value"))).select(
+        "export_id",
+        "dataElement_uid",
+        "period",
+        "orgUnit_uid",
+        "categoryOptionCombo_uid",
+        "attributeOptionCombo_uid",
+        "raw_value",
+        "old_valueType",
+        "new_valueType",
+        "old_typed_value",
+        "new_typed_value",
+    )

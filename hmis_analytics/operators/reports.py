@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hmis_analytics.functions import mean_of_tenths, percent, quarter_label, year_month_label
 from hmis_analytics.operators.joins import bounded, broadcast_if_small
 from hmis_analytics.operators.metadata import element_entries
+from hmis_analytics.session import ensure_checkpoint_dir
 
 def _tv():
     return F.col("typed_value")
@@ -220,11 +221,11 @@ def coverage_matrix(fact: DataFrame, countries: list[str] | None = None) -> Data
 
 def element_country_coverage(fact: DataFrame) -> DataFrame:
     """The coverage matrix in long form: (element, country, covered)."""
-    held = _countries_by_element(fact)
-    every = held.select(F.explode("own").alias("country")).agg(F.collect_set("country").alias("countries"))
+    ensure_checkpoint_dir(fact.sparkSession)
+    held = _countries_by_element(fact).checkpoint()  # short, and read twice
+    countries = held.select(F.explode("own").alias("country")).agg(F.collect_set("country")).scalar()
     return (
-        held.crossJoin(every)  # with a single row
-        .select("dataElement_uid", "own", F.explode("countries").alias("country"))
+        held.select("dataElement_uid", "own", F.explode(countries).alias("country"))
         .select("dataElement_uid", "country", F.array_contains("own", F.col("country")).cast("int").alias("covered"))
     )
 

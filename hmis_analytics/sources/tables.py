@@ -91,6 +91,16 @@ PROGRAMS_SCHEMA = StructType(
     + _strings("created", "lastUpdated")
 )
 
+# The reporting forms, which units must send them, and when a unit marked one complete.
+DATA_SETS_SCHEMA = StructType(
+    _strings("id", "name", "program")
+    + [StructField("timelyDays", IntegerType()), StructField("dataElements", ArrayType(StringType()))]
+)
+DATA_SET_UNITS_SCHEMA = StructType(_strings("orgUnit", "dataSet"))
+DATA_SET_COMPLETIONS_SCHEMA = StructType(
+    [StructField("completion_id", LongType())] + _strings("dataSet", "period", "orgUnit", "date", "storedBy")
+)
+
 SCHEMAS = {
     "data_values": DATA_VALUES_SCHEMA,
     "value_updates": DATA_VALUES_SCHEMA,
@@ -98,6 +108,9 @@ SCHEMAS = {
     "org_units": ORG_UNITS_SCHEMA,
     "metadata_exports": METADATA_EXPORTS_SCHEMA,
     "programs": PROGRAMS_SCHEMA,
+    "data_sets": DATA_SETS_SCHEMA,
+    "data_set_units": DATA_SET_UNITS_SCHEMA,
+    "data_set_completions": DATA_SET_COMPLETIONS_SCHEMA,
 }
 
 
@@ -125,7 +138,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 class ExportTables:
-    """The six export tables of one landing folder, read lazily.
+    """The export tables of one landing folder, read lazily.
 
     ``org_units_rows`` is the row count of the organisation tree, taken from
     Parquet footers; it bounds every org-unit lookup and decides whether a
@@ -163,6 +176,18 @@ class ExportTables:
     def programs(self) -> DataFrame:
         return self.table("programs")
 
+    @property
+    def data_sets(self) -> DataFrame:
+        return self.table("data_sets")
+
+    @property
+    def data_set_units(self) -> DataFrame:
+        return self.table("data_set_units")
+
+    @property
+    def data_set_completions(self) -> DataFrame:
+        return self.table("data_set_completions")
+
     @cached_property
     def org_units_rows(self) -> int:
         return self.org_units.count()

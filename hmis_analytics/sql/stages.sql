@@ -176,3 +176,33 @@ valid_lagged AS (
            strftime(period_start, '%Y-%m') AS year_month
     FROM valid_parsed p
 )
+,
+current_typed AS (
+    SELECT dataElement_uid, period, orgUnit_uid, categoryOptionCombo_uid, attributeOptionCombo_uid, max(typed_value) AS typed_value
+    FROM typed GROUP BY ALL
+),
+unit_totals AS (
+    SELECT orgUnit_uid, dataElement_uid, substr(period, 1, 4) || '-' || substr(period, 5, 2) AS year_month,
+           CAST(substr(period, 1, 4) AS INTEGER) * 12 + CAST(substr(period, 5, 2) AS INTEGER) AS month_no,
+           sum(CAST(CAST(typed_value AS VARCHAR) AS DECIMAL(24, 6))) AS total
+    FROM current_typed
+    WHERE typed_value IS NOT NULL AND regexp_full_match(substr(period, 1, 6), '[0-9]{4}(0[1-9]|1[0-2])')
+    GROUP BY ALL
+),
+forms AS (
+    SELECT DISTINCT id AS dataSet_uid, program AS program_uid, timelyDays FROM data_sets
+),
+form_elements AS (
+    SELECT DISTINCT id AS dataSet_uid, unnest(dataElements) AS dataElement_uid FROM data_sets
+),
+assigned AS (
+    SELECT DISTINCT dataSet AS dataSet_uid, orgUnit AS orgUnit_uid FROM data_set_units WHERE dataSet IN (SELECT id FROM data_sets)
+),
+completions AS (
+    SELECT c.dataSet AS dataSet_uid, c.orgUnit AS orgUnit_uid,
+           make_date(CAST(substr(period, 1, 4) AS INTEGER), CAST(substr(period, 5, 2) AS INTEGER), 1) AS month,
+           CASE WHEN regexp_full_match(c.date, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?')
+                THEN CAST(TRY_CAST(c.date AS TIMESTAMP) AS DATE) END AS completed_on
+    FROM data_set_completions c
+    WHERE CASE WHEN regexp_full_match(substr(period, 1, 6), '[0-9]{4}(0[1-9]|1[0-2])') THEN true ELSE false END
+)

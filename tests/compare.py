@@ -9,7 +9,17 @@ from decimal import Decimal
 
 import duckdb
 
-EXPORT_TABLES = ["data_values", "value_updates", "value_exports", "org_units", "metadata_exports", "programs"]
+EXPORT_TABLES = [
+    "data_values",
+    "value_updates",
+    "value_exports",
+    "org_units",
+    "metadata_exports",
+    "programs",
+    "data_sets",
+    "data_set_units",
+    "data_set_completions",
+]
 
 
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -145,14 +145,19 @@ def test_approximate_distinct_facilities(spark, small_dir):
             assert abs(r["approx_facilities"] - r["exact"]) <= 0.05 * r["exact"]
 
 
-def test_no_job_plan_leaves_the_jvm_or_pairs_all_rows(spark, small_dir):
+def test_no_job_plan_leaves_the_jvm_or_pairs_all_rows(spark, small_dir, monkeypatch):
+    written = []
+    write = jobs.write_table
+    monkeypatch.setattr(jobs, "write_table", lambda df, path: (written.append(plan_text(df)), write(df, path)))
     skip = {"build_warehouse", "resumable_ingest", "incremental_load", "upsert_updates", "quality_gates", "fact_round_trip",
             "fact_service_delivery", "contract_report", "ancestors_from_parents", "ingest_exports", "quarantined_rows",
             "unresolved_elements", "unresolved_combos", "unresolved_org_units"}
     names = [n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
              and getattr(jobs, n).__module__ == jobs.__name__ and n not in skip]
     for name in names:
-        plan = plan_text(getattr(jobs, name)(spark, small_dir))
+        # What a job writes counts as well as what it returns.
+        written.clear()
+        plan = plan_text(getattr(jobs, name)(spark, small_dir)) + "".join(written)
         for bad in ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]:
             assert bad not in plan, (name, bad)
 

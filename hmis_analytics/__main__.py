@@ -1,6 +1,7 @@
 """Command line: build the warehouse, or run one job and write its result.
 
     python -m hmis_analytics build --data-dir IN --output-dir OUT
+    python -m hmis_analytics load-json --json-dir EXPORTS --output-dir OUT
     python -m hmis_analytics run service_volumes --data-dir IN --output-dir OUT
     python -m hmis_analytics list
 
@@ -33,6 +34,9 @@ def main(argv: list[str] | None = None) -> int:
     build.add_argument("--data-dir", required=True)
     build.add_argument("--output-dir", required=True)
     build.add_argument("--max-quarantine-rate", type=float, default=0.10)
+    load = sub.add_parser("load-json", help="land a folder of JSON exports and write the fact from them")
+    load.add_argument("--json-dir", required=True)
+    load.add_argument("--output-dir", required=True)
     run = sub.add_parser("run", help="run one job and write its result as Parquet")
     run.add_argument("job")
     run.add_argument("--data-dir", required=True)
@@ -64,6 +68,11 @@ def main(argv: list[str] | None = None) -> int:
             for row in summary.collect():
                 print(f"{row['dataset']}\t{row['rows']}")
             return 0
+        if args.command == "load-json":
+            from hmis_analytics.plans.json_load import load_json_exports
+
+            print(f"fact_service_delivery\t{load_json_exports(spark, args.json_dir, args.output_dir).count()}")
+            return 0
         if args.job not in _job_names():
             print(f"unknown job {args.job}", file=sys.stderr)
             return 1

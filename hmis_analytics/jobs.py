@@ -650,3 +650,11 @@ def _form_rates(t: ExportTables) -> DataFrame:
 def data_set_reporting_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reporting rate and on-time rate of every form, per district and month."""
     return _published(_form_rates(ExportTables(spark, data_dir)), "data_set_reporting_rates")
+
+
+def district_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completeness, timeliness, unusable values and outliers per district and month."""
+    c = _chain(spark, data_dir)
+    outliers = peers.unit_outliers(_unit_totals(c), c.tables.org_units, c.tables.org_units_rows)
+    card = quality.district_scorecard(c.typed_hierarchy, _form_rates(c.tables), outliers, c.tables.org_units, c.tables.org_units_rows)
+    return _published(card, "district_quality_scorecard")

@@ -19,7 +19,7 @@ from hmis_analytics.functions import (
     year_month_label,
 )
 from hmis_analytics.functions.values import PARSED_TYPES
-from hmis_analytics.operators.joins import bounded
+from hmis_analytics.operators.joins import bounded, broadcast_if_small
 
 
 def with_typed_value(rows: DataFrame) -> DataFrame:
@@ -179,3 +179,36 @@ def data_entry_activity(flagged: DataFrame) -> DataFrame:
         )
         .withColumn("late_percent", percent(F.col("late_records"), F.col("records")))
     )
+
+
+def district_scorecard(typed_hierarchy: DataFrame, form_rates: DataFrame, outliers: DataFrame, org_units: DataFrame, org_units_rows: int) -> DataFrame:
+    """Reports, records, unusable values and outliers per district and month.
+
+    Each source is first counted per district and month, in rows of the same
+    layout, so one small aggregate puts them side by side.
+    """
+    cell = ["district_uid", "year_month"]
+    counts = ["expected_reports", "completed_reports", "timely_reports", "records", "missing_records", "unparseable_records", "outliers"]
+
+    def side(df: DataFrame, **own) -> DataFrame:
+        grouped = df.groupBy(*cell).agg(*(column.alias(name) for name, column in own.items()))
+        return grouped.select(*cell, *(F.col(c) if c in own else F.lit(0).cast("long").alias(c) for c in counts))
+
+    missing = is_missing("raw_value")
+    unparseable = F.col("valueType").isin(PARSED_TYPES) & ~missing & F.col("typed_value").isNull()
+    rows = typed_hierarchy.withColumn("year_month", year_month_label(period_start("period")))
+    districts = org_units.select(F.col("id").alias("orgUnit_uid"), F.try_element_at(F.split("path", "/"), F.lit(4)).alias("district_uid")).distinct()
+    sides = (
+        side(form_rates, **{c: F.sum(c) for c in counts[:3]})
+        .unionByName(side(rows, records=F.count("*"), missing_records=F.count_if(missing), unparseable_records=F.count_if(unparseable)))
+        .unionByName(side(outliers.join(broadcast_if_small(districts, org_units_rows), "orgUnit_uid"), outliers=F.count("*")))
+    )
+    card = sides.where("district_uid is not null and year_month is not null").groupBy(*cell).agg(*(F.sum(c).alias(c) for c in counts))
+    usable = F.col("records") - F.col("missing_records") - F.col("unparseable_records")
+    return card.withColumns(
+        {
+            "completeness_percent": percent(F.col("completed_reports"), F.col("expected_reports")),
+            "timeliness_percent": percent(F.col("timely_reports"), F.col("expected_reports")),
+            "usable_percent": percent(usable, F.col("records")),
+        }
+    )

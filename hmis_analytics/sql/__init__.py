@@ -8,6 +8,7 @@ over views named after the export tables.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 _HERE = resources.files(__name__)
@@ -25,9 +26,10 @@ def check_sql(job: str) -> str:
 
     A body whose first line is ``-- chain input: <fragment>`` runs the
     record chain over the rows of ``<fragment>.sql`` instead of the valid
-    rows of ``data_values``.
+    rows of ``data_values``. ``(job:<name>)`` stands for the check query of
+    another job.
     """
-    body = _read(f"{job}.sql").strip()
+    body = re.sub(r"\(job:(\w+)\)", lambda other: f"({check_sql(other[1])})", _read(f"{job}.sql").strip())
     stages = _read("stages.sql")
     first, _, rest = body.partition("\n")
     if first.startswith("-- chain input:"):

@@ -79,3 +79,12 @@ def test_rates_count_assigned_units_only(spark, landed):
         ("T", "D", "2024-01", 1, 0, 0, 0.0, 0.0),
         ("T", "D", "2024-02", 1, 1, 0, 100.0, 0.0),
     }
+
+
+def test_scorecard_puts_reports_and_records_side_by_side(spark, landed):
+    columns = ["year_month", "expected_reports", "completed_reports", "records", "missing_records", "outliers", "completeness_percent", "usable_percent"]
+    assert rows_of(jobs.district_quality_scorecard(spark, landed).where("district_uid = 'D'"), *columns) == {
+        ("2024-01", 3, 1, 4, 0, 0, 33.3, 100.0),
+        ("2024-02", 3, 2, 1, 1, 0, 66.7, 0.0),
+        ("2024-03", 0, 0, 1, 0, 0, None, 100.0),
+    }

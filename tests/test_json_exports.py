@@ -6,8 +6,10 @@ The documents are made up for the test.
 from __future__ import annotations
 
 import json
+import os
 
 from hmis_analytics import jobs
+from hmis_analytics.__main__ import main
 from hmis_analytics.sources import json_exports as jx
 
 
@@ -81,6 +83,62 @@ def test_landed_json_runs_the_jobs(spark, scratch):
     assert [tuple(r) for r in fact] == [("Country", "District")]
 
 
+def write_pretty(path, doc):
+    with open(path, "w") as fh:
+        json.dump(doc, fh, indent=2)
+
+
+def exports(folder, spread):
+    """The same exports, as lines of one file or as pretty-printed files of their own."""
+    os.makedirs(folder)
+    texts = {"comment": "two\nlines, \u00fc and \u4e2d", "storedBy": "a\ttab \"quoted\""}
+    values = [value_doc([{**RECORDS[0], **texts}, RECORDS[1]]), value_doc(RECORDS[2:]), value_doc(RECORDS[2:]), value_doc([])]
+    old = {**METADATA, "date": "2024-02-29T10:00:00.998", "dataElements": []}
+    latest = {**METADATA, "date": "2024-02-29T10:00:00.999"}
+    if spread:
+        os.makedirs(f"{folder}/data_values")
+        for i, doc in enumerate(values):
+            write_pretty(f"{folder}/data_values/{9 - i}.json", doc)
+        write_pretty(f"{folder}/metadata-1.json", latest)
+        write_pretty(f"{folder}/metadata-2.json", old)
+        write_pretty(f"{folder}/org_units.json", ORGS)
+    else:
+        write_lines(f"{folder}/data_values.json", values)
+        write_lines(f"{folder}/metadata.json", [old, latest])
+        write_lines(f"{folder}/org_units.json", [ORGS])
+    write_lines(f"{folder}/programs.json", [PROGRAMS])
+
+
+def test_the_layout_of_files_changes_nothing(spark, scratch):
+    facts = []
+    for spread in (False, True):
+        exports(f"{scratch}/in{spread}", spread)
+        assert main(["load-json", "--json-dir", f"{scratch}/in{spread}", "--output-dir", f"{scratch}/out{spread}"]) == 0
+        fact = spark.read.parquet(f"{scratch}/out{spread}/fact_service_delivery")
+        facts.append(sorted(map(tuple, fact.select(sorted(fact.columns)).collect()), key=repr))
+    assert facts[0] == facts[1]
+    assert len(facts[0]) == 3  # the record in two identical documents counts twice
+    fact = spark.read.parquet(f"{scratch}/outTrue/fact_service_delivery")
+    assert fact.where("dataElement_uid = 'E2'").select("export_id").distinct().count() == 2
+    first = fact.where("dataElement_uid = 'E1'").first()
+    assert (first.comment, first.storedBy) == ("two\nlines, \u00fc and \u4e2d", 'a\ttab "quoted"')
+    assert (first.dataElement_name, first.country_name, first.health_area, first.typed_value) == ("Visits", "Country", "HIV", 5.0)
+    assert spark.read.parquet(f"{scratch}/outTrue/quarantined_rows").count() == 1
+    assert spark.read.parquet(f"{scratch}/outTrue/landed/value_exports.parquet").count() == 4
+
+
+def test_unreadable_documents_are_listed_and_land_nothing(spark, scratch):
+    exports(f"{scratch}/in", False)
+    with open(f"{scratch}/in/data_values.json", "a") as fh:
+        fh.write('{"dataValues": [{"dataElement": "E1"\n')
+    with open(f"{scratch}/in/data_values-2.json", "w") as fh:
+        fh.write('{\n "dataValues": [\n')
+    main(["load-json", "--json-dir", f"{scratch}/in", "--output-dir", f"{scratch}/out"])
+    found = spark.read.parquet(f"{scratch}/out/landed/unreadable_documents.parquet").collect()
+    assert sorted((r.export, r.source_file.rsplit("/", 1)[1]) for r in found) == [("data_values", "data_values-2.json"), ("data_values", "data_values.json")]
+    assert spark.read.parquet(f"{scratch}/out/landed/data_values.parquet").count() == 4
+
+
 def test_documents_of_one_file_have_their_own_ids(spark, scratch):
     write_lines(f"{scratch}/values.json", [value_doc(RECORDS[:2]), value_doc(RECORDS[2:])])
     docs = jx.read_documents(spark, f"{scratch}/values.json", jx.VALUE_DOCUMENT)

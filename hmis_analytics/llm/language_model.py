@@ -25,13 +25,13 @@ from pyspark.sql.types import BinaryType, DoubleType, LongType, StructField, Str
 
 from hmis_analytics.llm.words import NOT_SPACE, mix, words
 
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 3_000_000
 #: What a score is multiplied by for each word of context given up.
 BACKOFF = 0.4
 
 _ASKED = StructType([StructField("bucket", LongType()), StructField("block", LongType())] + [StructField(n, BinaryType()) for n in ("low", "high", "times")])
-#: ``elsewhere``: occurrences in other blocks, mostly 0.
-_TOTALS = StructType([StructField("block", LongType()), StructField("bucket", LongType()), StructField("elsewhere", BinaryType())])
+#: ``found``: a bit for each n-gram asked for, set if other blocks have it; ``elsewhere``: how often, for those only.
+_TOTALS = StructType([StructField("block", LongType()), StructField("bucket", LongType()), StructField("found", BinaryType()), StructField("elsewhere", BinaryType())])
 _IN_BUCKET = np.uint64((1 << 40) - 1)
 
 
@@ -78,18 +78,42 @@ def _ask(block: pa.Table, order: int, buckets: int) -> pa.Table:
     )
 
 
+def _total(bucket: int, parts: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """Answers to all blocks that asked for n-grams of one bucket."""
+    keys, which = np.unique(np.concatenate([p[1] for p in parts]), return_inverse=True)
+    totals = np.bincount(which, np.concatenate([p[2] for p in parts]), len(keys)).astype("i8")
+    found, elsewhere = [], []
+    for part, own in zip(parts, np.split(which, np.cumsum([len(p[1]) for p in parts])[:-1]), strict=True):
+        rest = totals[own] - part[2]
+        found.append(np.packbits(rest > 0).tobytes())
+        elsewhere.append(rest[rest > 0].astype("u4").tobytes())
+    columns = [pa.array([p[0] for p in parts]), pa.array([bucket] * len(parts)), pa.array(found, pa.binary()), pa.array(elsewhere, pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, _TOTALS.names)
+
+
 def _sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: dict[int, list[tuple[int, np.ndarray, np.ndarray]]] = {}
+    """Sum a partition's buckets one after the other; their rows come sorted by bucket."""
+    bucket, parts = None, []
     for batch in batches:
         for row in batch.to_pylist():
+            if parts and row["bucket"] != bucket:
+                yield _total(bucket, parts)
+                parts = []
+            bucket = row["bucket"]
             steps = np.frombuffer(row["low"], "u4") | np.frombuffer(row["high"], "u1").astype("u8") << np.uint64(32)
-            held.setdefault(row["bucket"], []).append((row["block"], np.cumsum(steps), np.frombuffer(row["times"], "u4")))
-    for bucket, parts in held.items():
-        keys, which = np.unique(np.concatenate([p[1] for p in parts]), return_inverse=True)
-        totals = np.bincount(which, np.concatenate([p[2] for p in parts]), len(keys)).astype("i8")
-        for part, own in zip(parts, np.split(which, np.cumsum([len(p[1]) for p in parts])[:-1]), strict=True):
-            columns = [pa.array([part[0]]), pa.array([bucket]), pa.array([(totals[own] - part[2]).tobytes()], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, _TOTALS.names)
+            parts.append((row["block"], np.cumsum(steps), np.frombuffer(row["times"], "u4")))
+    if parts:
+        yield _total(bucket, parts)
+
+
+def _elsewhere(grams: _Grams, answers: pa.Table, buckets: int) -> np.ndarray:
+    """For each n-gram of a block, how often it occurs in other blocks."""
+    cuts = np.searchsorted(grams.keys, np.arange(buckets + 1, dtype="u8") << np.uint64(40))
+    out = np.zeros(len(grams.keys), "i8")
+    for bucket, found, times in zip(*(answers[c].to_pylist() for c in ("bucket", "found", "elsewhere")), strict=True):
+        own = out[cuts[bucket] : cuts[bucket + 1]]
+        own[np.unpackbits(np.frombuffer(found, "u1"), count=len(own)) > 0] = np.frombuffer(times, "u4")
+    return out
 
 
 def _own_counts(rows: np.ndarray, gram: np.ndarray) -> np.ndarray:
@@ -105,9 +129,7 @@ def _score(block: pa.Table, answers: pa.Table, order: int, buckets: int, size: i
     grams = _Grams(block["text"].combine_chunks(), order, buckets)
     if not len(grams.rows):
         return np.zeros(n, "i8"), np.zeros(n)
-    by_bucket = np.argsort(answers["bucket"].to_numpy())
-    packed = answers["elsewhere"].to_pylist()
-    totals = np.frombuffer(b"".join(packed[i] for i in by_bucket), "i8") + grams.times
+    totals = _elsewhere(grams, answers, buckets) + grams.times
     own_words = np.bincount(grams.rows, minlength=n)
     # Occurrences in other texts only.
     others = []
@@ -135,7 +157,7 @@ def score_texts(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
     blocks = (size or 0) // BLOCK_BYTES + 1
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)))
     asked = dealt.groupBy("block").applyInArrow(lambda block: _ask(block, order, buckets), _ASKED)
-    totals = asked.repartition(buckets, "bucket").mapInArrow(_sum_up, _TOTALS)
+    totals = asked.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(_sum_up, _TOTALS)
     result = StructType([StructField(id_col, LongType()), StructField("n_words", LongType()), StructField("log_score", DoubleType()), StructField("perplexity", DoubleType())])
 
     def answer(block: pa.Table, answers: pa.Table) -> pa.Table:

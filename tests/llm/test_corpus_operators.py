@@ -168,8 +168,57 @@ def test_shared_lines_inside_articles(spark):
 def test_near_copies_keep_their_text():
     part = "A long first part that both versions of the page have"
     page, edited, other = (["Home", *x, "Read more"] for x in ([part, "then one end"], [part, "and another"], ["Else"]))
-    assert html_text.own_lines(page, [edited, other]) == page[1:-1]
-    assert html_text.own_lines(page, [page]) == page
+    sizes = [*map(len, page)]
+    assert html_text.furniture_lines(page, sizes, True, [edited, other]) == [0, 3]
+    assert html_text.furniture_lines(page, sizes, False, [edited, other]) == [0, 3]
+    assert html_text.furniture_lines(page, sizes, False, [page]) == []
+
+
+def test_passages_that_articles_quote_stay():
+    quoted = "A passage of some length that more than one article on the site quotes"
+    page = ["Title", "First words of this article, which no other page has, and which go on", quoted, "Short", "End of this one."]
+    other = ["Else", quoted, "Short", "Another end.", "And many other words that make the other page something else again"]
+    assert html_text.furniture_lines(page, [*map(len, page)], True, [other]) == []
+    assert html_text.furniture_lines(page, [*map(len, page)], False, [other]) == [2, 3]
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ('<div class="content-sidebar-wrap"><article><p>Kept</article></div>', "Kept"),
+        ('<body class="has-sidebar"><div class="sidebar"><article><p>Kept</article>', "Kept"),
+        ('<article><p class="notice">Gone<p>First paragraph<p>Second</article>', "First paragraph\nSecond"),
+        ('<article><ul><li class="share">Gone <ul><li>gone</ul> gone<li>Kept</ul>Also kept</article>', "Kept\nAlso kept"),
+        ('<article><table><tr><td class="ad">Gone<td>Kept</table><dl><dt>Kept too<dd class="promo">Gone</dl>End</article>', "Kept\nKept too\nEnd"),
+        ('<article>Text</article><div class="comments"><article>Reader</article></div><article class="comment">Reader</article>', "Text"),
+        ("<nav><a>Menu</a></nav><article>a&nbsp;&amp;\n b<br>c <b>d</b></article><footer>f</footer>", "a & b\nc d"),
+        ('<div class="ad">Never closed<article>Text cut of', "Text cut of"),
+    ],
+)
+def test_articles_stay_whole(page, text):
+    assert "\n".join(html_text.page_lines(page)[0]) == text
+
+
+def test_page_texts_do_not_depend_on_how_pages_are_dealt(spark, monkeypatch):
+    monkeypatch.setattr(html_text, "RUN", 7)
+    rng = random.Random(9)
+    bits = ["Home", "News of the day", "Contact", "A longer sentence that many pages of this host have in common"]
+    rows = [(i, f"http://h{i % 3}.org/{rng.randrange(20)}/{i}", "".join(f"<div>{rng.choice([*bits, f'own {i} {k}'])}</div>" for k in range(9))) for i in range(90)]
+    rows += [rows[0], (None, None, None), (91, None, ""), (92, "no url", "<p>x")]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string").withColumn("TEXT", F.lit("clash"))
+
+    def texts(dealt):
+        return sorted(((r.page_id, r.text) for r in html_text.extract_text(dealt).collect()), key=repr)
+
+    whole = texts(pages.coalesce(1))
+    assert len(whole) == len(rows)
+    assert whole == texts(pages.repartition(40))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    try:
+        assert whole == texts(pages.repartition(5))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert html_text.extract_text(pages.limit(0)).count() == 0
 
 
 def test_common_lines_are_a_longest_subsequence():

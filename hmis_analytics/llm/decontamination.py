@@ -7,9 +7,10 @@ phrases (windows of ten consecutive words of an item, or a whole shorter
 item) are searched backwards together through wavelet-tree ranks;
 occurrences are located by sampled suffix positions and merged into spans.
 
-The benchmark's phrases travel with the tasks. A benchmark is small and does
-not grow with the corpus; one above ``MAX_BENCHMARK_BYTES`` is refused, to be
-applied in parts.
+The benchmark's phrases travel with the tasks, in parts of about
+``PART_BYTES`` of text. A benchmark of several parts is searched part by part:
+each text carries a flag per word on to the next part, so that hits that
+overlap count once, and the texts are stored between parts.
 
 Defined results: words are runs of ASCII letters and digits and non-ASCII
 characters, without regard to the case of A-Z; NULL and empty texts have no
@@ -19,20 +20,25 @@ named like a result are replaced.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType
 
 from hmis_analytics.llm.fm_index import FMIndex
 from hmis_analytics.llm.frames import with_fields
 from hmis_analytics.llm.words import ALPHANUMERIC, text_bytes, words
+from hmis_analytics.session import ensure_checkpoint_dir
+
+# What a text carries from one part of the benchmark to the next.
+_FLAGS, _ITEMS = "_hit_words", "_hit_items"
 
 WINDOW = 10
-MAX_BENCHMARK_BYTES = 64_000_000
+PART_BYTES = 4_000_000
 
 
 @dataclass
@@ -66,13 +72,13 @@ def phrases(item_ids: list[str], texts: pa.Array, window: int = WINDOW) -> Phras
     return Phrases(vocabulary, by_length, phrase_items, item_ids)
 
 
-def read_benchmark(benchmark: DataFrame, window: int = WINDOW) -> Phrases:
-    """Phrases of the whole benchmark table, whose size is checked first."""
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text; apply it in parts of {MAX_BENCHMARK_BYTES}")
-    rows = benchmark.select(F.col("item_id").cast("string"), "text").collect()
-    return phrases([r[0] for r in rows], pa.array([r[1] for r in rows], pa.string()), window)
+def benchmark_parts(benchmark: DataFrame, window: int = WINDOW) -> Iterator[Phrases]:
+    """Phrases of the whole benchmark table, one bounded part of its items at a time."""
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
+    count = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 1
+    for part in range(count):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == part).collect()
+        yield phrases([r[0] for r in rows], pa.array([r[1] for r in rows], pa.string()), window)
 
 
 def _number(prints: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
@@ -135,24 +141,40 @@ def _cleaned(column: pa.Array, found, hit: np.ndarray) -> pa.Array:
     return pa.array([t.decode() if isinstance(t, bytes) else t for t in texts], pa.string())
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", window: int = WINDOW) -> DataFrame:
-    """Add ``n_words``, ``n_hit`` (words in test phrases), ``items`` (ids as sorted strings) and ``clean_text``."""
-    test = read_benchmark(benchmark, window)
+def _search(docs: DataFrame, test: Phrases, text_col: str, last: bool) -> DataFrame:
+    """Search one part's phrases, on top of what earlier parts found; the last part's columns are the results."""
+    later = _FLAGS in docs.columns
 
     def add(batch: pa.RecordBatch) -> list[pa.Array]:
         column = batch.column(text_col)
         found, hit, pairs = occurrences(column, test)
-        hits = np.bincount(found.rows[hit], minlength=len(column))
-        items: list[list[str]] = [[] for _ in range(len(column))]
+        items: list[list[str]] = batch.column(_ITEMS).to_pylist() if later else [[] for _ in range(len(column))]
         if pairs:
             for row, item in np.unique(np.concatenate([np.stack(p) for p in pairs], axis=1), axis=1).T.tolist():
                 items[row].append(test.items[item] or "")
+        if later:
+            hit = hit | np.frombuffer(b"".join(batch.column(_FLAGS).to_pylist()), bool)
+        if not last:
+            flags = [hit[a:b].tobytes() for a, b in zip(found.first, found.first[1:], strict=False)]
+            return [pa.array(flags, pa.binary()), pa.array(items, pa.list_(pa.string()))]
         return [
             pa.array(np.diff(found.first), pa.int64()),
-            pa.array(hits, pa.int64()),
+            pa.array(np.bincount(found.rows[hit], minlength=len(column)), pa.int64()),
             pa.array([sorted(i) for i in items], pa.list_(pa.string())),
             _cleaned(column, found, hit) if hit.any() else column.cast(pa.string()),
         ]
 
-    fields = {"n_words": LongType(), "n_hit": LongType(), "items": ArrayType(StringType()), "clean_text": StringType()}
-    return with_fields(docs, fields, add, text_col)
+    listed = ArrayType(StringType())
+    fields = {"n_words": LongType(), "n_hit": LongType(), "items": listed, "clean_text": StringType()}
+    return with_fields(docs, fields if last else {_FLAGS: BinaryType(), _ITEMS: listed}, add, text_col)
+
+
+def find_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", window: int = WINDOW) -> DataFrame:
+    """Add ``n_words``, ``n_hit`` (words in test phrases), ``items`` (ids as sorted strings) and ``clean_text``."""
+    parts = benchmark_parts(benchmark, window)
+    test = next(parts)
+    for following in parts:
+        ensure_checkpoint_dir(docs.sparkSession)
+        docs = _search(docs, test, text_col, last=False).checkpoint()
+        test = following
+    return _search(docs, test, text_col, last=True).drop(_FLAGS, _ITEMS)

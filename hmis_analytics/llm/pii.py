@@ -25,6 +25,8 @@ from hmis_analytics.llm.expressions import let, total
 
 #: Hits are summed up in blocks of this many, so that positions in texts with very many hits stay cheap.
 _BLOCK = 256
+#: Characters of a page, by which places in long texts are reached.
+_PAGE = 4_000
 
 
 def _digits(hit: Column) -> Column:
@@ -183,21 +185,32 @@ def _positions(gaps: Column, hits: Column) -> Column:
     return let(sizes, of_sizes)
 
 
-def _spans(text: Column, kind: Kind, window: int) -> Column:
+def _pages(text: Column) -> Column:
+    """A text cut into pages of ``_PAGE`` characters, which are found without counting from its start."""
+    return F.when(F.length(text) > _PAGE, F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE}}}"), F.lit(0))).otherwise(F.array(text))
+
+
+def _cut(text: Column, pages: Column, start: Column, size: Column) -> Column:
+    """``size`` characters of the text from ``start``, counted from 0."""
+    page = F.floor(start / _PAGE).cast("int")
+    near = F.concat(F.coalesce(F.get(pages, page), F.lit("")), F.coalesce(F.get(pages, page + 1), F.lit("")))
+    return F.when(size <= _PAGE, F.substr(near, start - page * _PAGE + 1, size)).otherwise(F.substr(text, start + 1, size))
+
+
+def _spans(text: Column, pages: Column, kind: Kind, window: int) -> Column:
     """Confirmed and scored spans of one kind."""
 
     def scored(found: Column) -> Column:
         start, end = found["start"], found["start"] + F.length(found["hit"])
         left = F.greatest(start - window, F.lit(0))
-        around = F.concat_ws(" ", F.substr(text, left + 1, start - left), F.substr(text, end + 1, F.lit(window)))
+        around = F.concat_ws(" ", _cut(text, pages, left, start - left), _cut(text, pages, end, F.lit(window)))
         near = F.lower(around).rlike(rf"\b(?:{kind.context})")
         score = F.lit(kind.score) + F.when(near, 0.1 if kind.score > 0.5 else 0.4).otherwise(0.0)
         return F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), score.alias("score"))
 
     def located(hits: Column) -> Column:
-        placed = F.filter(
-            _positions(F.split(text, kind.pattern, -1), hits), lambda found: kind.valid(found["hit"])
-        )
+        positions = let(F.split(text, kind.pattern, -1), lambda gaps: _positions(gaps, hits))
+        placed = F.filter(positions, lambda found: kind.valid(found["hit"]))
         return F.when(F.size(hits) > 0, F.transform(placed, scored)).otherwise(F.array().cast(f"array<{SPAN}>"))
 
     return let(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), located)
@@ -213,7 +226,7 @@ def find_pii(
     """
 
     def search(text: Column) -> Column:
-        spans = F.flatten(F.array(*(_spans(text, kind, window) for kind in KINDS)))
+        spans = let(_pages(text), lambda pages: F.flatten(F.array(*(_spans(text, pages, kind, window) for kind in KINDS))))
         accepted = F.filter(spans, lambda s: s["score"] >= min_score)
         order = F.create_map(*(F.lit(x) for i, k in enumerate(KINDS) for x in (k.name, i)))
         keyed = F.transform(accepted, lambda s: F.struct(s["start"].alias("at"), order[s["kind"]].alias("no"), s.alias("span")))
@@ -227,20 +240,31 @@ def find_pii(
 def redact(docs: DataFrame, text_col: str = "text", spans_col: str = "pii") -> DataFrame:
     """Replace each span in ``text_col`` by its kind in brackets; overlapping spans give one mark."""
 
-    def rebuilt(text: Column, spans: Column) -> Column:
+    def rebuilt(text: Column, pages: Column, ends: Column, blocks: Column, spans: Column) -> Column:
         def end_before(i: Column) -> Column:
-            return F.aggregate(F.slice(spans, F.lit(1), i), F.lit(0), lambda a, s: F.greatest(a, s["end"]))
+            # The greatest end in the whole blocks before, and in the begun one.
+            block = F.floor(i / _BLOCK).cast("int")
+            whole, begun = F.slice(blocks, F.lit(1), block), F.slice(ends, block * _BLOCK + 1, i % _BLOCK)
+            return F.greatest(F.array_max(whole), F.array_max(begun), F.lit(0))
 
         def piece(span: Column, i: Column) -> Column:
             return let(
                 end_before(i),
                 lambda done: F.when(
                     span["start"] >= done,
-                    F.concat(F.substr(text, done + 1, span["start"] - done), F.lit("["), F.upper(span["kind"]), F.lit("]")),
+                    F.concat(_cut(text, pages, done, span["start"] - done), F.lit("["), F.upper(span["kind"]), F.lit("]")),
                 ).otherwise(""),
             )
 
         return F.concat(F.array_join(F.transform(spans, piece), ""), F.substr(text, end_before(F.size(spans)) + 1))
 
-    changed = let(F.struct(F.col(text_col).alias("t"), F.col(spans_col).alias("s")), lambda x: rebuilt(x["t"], x["s"]))
+    def masked(row: Column) -> Column:
+        def with_blocks(ends: Column) -> Column:
+            numbers = F.sequence(F.lit(0), F.floor((F.size(ends) - 1) / _BLOCK).cast("int"))
+            blocks = F.transform(numbers, lambda b: F.array_max(F.slice(ends, b * _BLOCK + 1, F.lit(_BLOCK))))
+            return let(blocks, lambda b: let(_pages(row["t"]), lambda pages: rebuilt(row["t"], pages, ends, b, row["s"])))
+
+        return let(F.transform(row["s"], lambda s: s["end"]), with_blocks)
+
+    changed = let(F.struct(F.col(text_col).alias("t"), F.col(spans_col).alias("s")), masked)
     return docs.withColumn(text_col, F.when(F.size(spans_col) > 0, changed).otherwise(F.col(text_col)))

@@ -51,7 +51,7 @@ _kept: dict[int, np.ndarray] = {}
 
 def powers(base: np.uint64, n: int) -> np.ndarray:
     """``base`` to the powers 0 to n - 1, modulo 2**64; a process keeps those of the longest buffer."""
-    if len(_kept.get(int(base), ())) < n:
+    if len(_kept.get(int(base), ())) < max(n, 1):
         out = np.full(n + n // 4 + 1, base, "u8")
         out[0] = 1
         _kept[int(base)] = np.multiply.accumulate(out)

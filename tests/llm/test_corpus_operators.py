@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -302,3 +303,57 @@ def test_quality_verdicts_follow_the_group(spark):
     assert len(found) == len(rows)
     assert {i for i, (_, kept) in found.items() if not kept} == {400, 401, 402}
     assert {i for i, (failed, _) in found.items() if failed} == {401, 402}
+
+
+def test_texts_with_very_many_addresses(spark):
+    # Addresses made up for the test.
+    text = "Ü " + " and ".join(f"user{i}@example.org" for i in range(20_000)) + " 𓀀 end"
+    found = pii.find_pii(spark.createDataFrame([(1, text), (2, "one a@b.org")], "doc_id int, text string"))
+    started = time.monotonic()
+    rows = {r.doc_id: r for r in pii.redact(found).collect()}
+    assert time.monotonic() - started < 60
+    assert rows[1].text == "Ü " + " and ".join(["[EMAIL]"] * 20_000) + " 𓀀 end"
+    assert [text[s.start : s.end] for s in rows[1].pii[::4000]] == [f"user{i}@example.org" for i in range(0, 20_000, 4000)]
+
+
+def test_context_words_count_across_pages_of_long_texts(spark):
+    # Numbers made up for the test; the word "social" stands right before a page's end.
+    texts = ["x" * 3980 + " social no. 123-45-6789", "x" * 3980 + " other no. 123-45-6789"]
+    rows = pii.find_pii(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert {len(r.pii) for r in rows if "social" in r.text} == {1}
+    assert {len(r.pii) for r in rows if "other" in r.text} == {0}
+
+
+def test_a_benchmark_in_parts_finds_the_same(spark, docs, monkeypatch):
+    texts = [t for t in made_up_texts() if t]
+    passages = [" ".join(t.split()[k : k + 14]) for t in texts for k in range(0, 30, 5)] + [None, "ab cd", "nowhere found"]
+    items = spark.createDataFrame([(i, t) for i, t in enumerate(passages)], "item_id int, text string")
+
+    def rows():
+        found = decontamination.find_contamination(docs, items)
+        assert found.columns == [*docs.columns, "n_words", "n_hit", "items", "clean_text"]
+        return sorted(map(tuple, found.select("doc_id", "n_words", "n_hit", "items", "clean_text").collect()))
+
+    whole = rows()
+    monkeypatch.setattr(decontamination, "PART_BYTES", 400)
+    assert len([*decontamination.benchmark_parts(items)]) > 3
+    assert rows() == whole
+    assert sum(r[2] for r in whole) > 100
+
+
+def test_benchmark_hits_match_a_plain_search(spark, docs):
+    texts = [re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").encode().lower().decode()) for t in made_up_texts()]
+    items = {"a": " ".join(texts[4][5:25]), "b": "AB cd", "c": " ".join(texts[6][-12:]) + " else", "d": None}
+    windows = {i: [w[k : k + min(10, len(w))] for k in range(max(1, len(w) - 9))] for i, t in items.items() if (w := (t or "").encode().lower().decode().split())}
+    expected = {}
+    for doc, words in enumerate(texts):
+        hit, own = set(), set()
+        for item, wanted in windows.items():
+            for window in wanted:
+                for k in range(len(words) - len(window) + 1):
+                    if words[k : k + len(window)] == window:
+                        hit |= set(range(k, k + len(window)))
+                        own.add(item)
+        expected[doc] = (len(words), len(hit), sorted(own))
+    found = decontamination.find_contamination(docs, spark.createDataFrame([*items.items()], "item_id string, text string"))
+    assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in found.collect()} == expected

@@ -29,10 +29,25 @@ BLOCK_BYTES = 3_000_000
 #: What a score is multiplied by for each word of context given up.
 BACKOFF = 0.4
 
-_ASKED = StructType([StructField("bucket", LongType()), StructField("block", LongType())] + [StructField(n, BinaryType()) for n in ("low", "high", "times")])
+_ASKED = StructType([StructField("bucket", LongType()), StructField("block", LongType())] + [StructField(n, BinaryType()) for n in ("steps", "times")])
 #: ``found``: a bit for each n-gram asked for, set if other blocks have it; ``elsewhere``: how often, for those only.
 _TOTALS = StructType([StructField("block", LongType()), StructField("bucket", LongType()), StructField("found", BinaryType()), StructField("elsewhere", BinaryType())])
-_IN_BUCKET = np.uint64((1 << 40) - 1)
+#: What tells n-grams of one bucket apart.
+_IN_BUCKET = np.uint64((1 << 38) - 1)
+#: Buckets per shuffle partition; a task holds one at a time.
+BUCKETS = 4
+
+
+def _planes(numbers: np.ndarray, width: int) -> bytes:
+    """Numbers as all their lowest bytes, then all the next ones: the high bytes are nearly all 0 and compress."""
+    return numbers.astype("<u8").view("u1").reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def _numbers(planes: bytes, width: int) -> np.ndarray:
+    parts = np.frombuffer(planes, "u1").reshape(width, -1)
+    out = np.zeros((parts.shape[1], 8), "u1")
+    out[:, :width] = parts.T
+    return out.reshape(-1).view("<u8")
 
 
 class _Grams:
@@ -65,15 +80,14 @@ def _ask(block: pa.Table, order: int, buckets: int) -> pa.Table:
     grams = _Grams(block["text"].combine_chunks(), order, buckets)
     cuts = np.searchsorted(grams.keys, np.arange(buckets + 1, dtype="u8") << np.uint64(40))
     parts = [slice(cuts[b], cuts[b + 1]) for b in range(buckets)]
-    # Keys travel as steps from one to the next, whose high bytes are nearly all 0 and compress.
+    # Keys travel as steps from one to the next.
     steps = [np.diff(grams.keys[p] & _IN_BUCKET, prepend=np.uint64(0)) for p in parts]
     return pa.table(
         {
             "bucket": pa.array(range(buckets), pa.int64()),
             "block": pa.array([block["block"][0].as_py()] * buckets, pa.int64()),
-            "low": pa.array([s.astype("u4").tobytes() for s in steps], pa.binary()),
-            "high": pa.array([(s >> np.uint64(32)).astype("u1").tobytes() for s in steps], pa.binary()),
-            "times": pa.array([grams.times[p].astype("u4").tobytes() for p in parts], pa.binary()),
+            "steps": pa.array([_planes(s, 5) for s in steps], pa.binary()),
+            "times": pa.array([_planes(grams.times[p], 4) for p in parts], pa.binary()),
         }
     )
 
@@ -95,13 +109,13 @@ def _sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum a partition's buckets one after the other; their rows come sorted by bucket."""
     bucket, parts = None, []
     for batch in batches:
-        for row in batch.to_pylist():
+        for i in range(batch.num_rows):
+            row = batch.slice(i, 1).to_pylist()[0]
             if parts and row["bucket"] != bucket:
                 yield _total(bucket, parts)
                 parts = []
             bucket = row["bucket"]
-            steps = np.frombuffer(row["low"], "u4") | np.frombuffer(row["high"], "u1").astype("u8") << np.uint64(32)
-            parts.append((row["block"], np.cumsum(steps), np.frombuffer(row["times"], "u4")))
+            parts.append((row["block"], np.cumsum(_numbers(row["steps"], 5)), _numbers(row["times"], 4).astype("u4")))
     if parts:
         yield _total(bucket, parts)
 
@@ -150,14 +164,15 @@ def _score(block: pa.Table, answers: pa.Table, order: int, buckets: int, size: i
 def score_texts(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", order: int = 3) -> DataFrame:
     """(id, n_words, log_score, perplexity) of each row; ``order`` is the length of the longest n-grams."""
     spark = docs.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = partitions * BUCKETS
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     no_words = r"[^ \t-\r]+"
     size, total = texts.agg(F.sum(F.octet_length("text")), F.sum(F.regexp_count("text", F.lit(no_words)).cast("long"))).first()
     blocks = (size or 0) // BLOCK_BYTES + 1
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)))
     asked = dealt.groupBy("block").applyInArrow(lambda block: _ask(block, order, buckets), _ASKED)
-    totals = asked.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(_sum_up, _TOTALS)
+    totals = asked.repartition(partitions, "bucket").sortWithinPartitions("bucket").mapInArrow(_sum_up, _TOTALS)
     result = StructType([StructField(id_col, LongType()), StructField("n_words", LongType()), StructField("log_score", DoubleType()), StructField("perplexity", DoubleType())])
 
     def answer(block: pa.Table, answers: pa.Table) -> pa.Table:

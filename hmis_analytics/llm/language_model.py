@@ -100,7 +100,7 @@ def _total(bucket: int, parts: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.R
     for part, own in zip(parts, np.split(which, np.cumsum([len(p[1]) for p in parts])[:-1]), strict=True):
         rest = totals[own] - part[2]
         found.append(np.packbits(rest > 0).tobytes())
-        elsewhere.append(rest[rest > 0].astype("u4").tobytes())
+        elsewhere.append(_planes(rest[rest > 0], 5))
     columns = [pa.array([p[0] for p in parts]), pa.array([bucket] * len(parts)), pa.array(found, pa.binary()), pa.array(elsewhere, pa.binary())]
     return pa.RecordBatch.from_arrays(columns, _TOTALS.names)
 
@@ -126,7 +126,7 @@ def _elsewhere(grams: _Grams, answers: pa.Table, buckets: int) -> np.ndarray:
     out = np.zeros(len(grams.keys), "i8")
     for bucket, found, times in zip(*(answers[c].to_pylist() for c in ("bucket", "found", "elsewhere")), strict=True):
         own = out[cuts[bucket] : cuts[bucket + 1]]
-        own[np.unpackbits(np.frombuffer(found, "u1"), count=len(own)) > 0] = np.frombuffer(times, "u4")
+        own[np.unpackbits(np.frombuffer(found, "u1"), count=len(own)) > 0] = _numbers(times, 5)
     return out
 
 

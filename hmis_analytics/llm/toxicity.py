@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -189,7 +190,7 @@ def fit(docs: DataFrame, labels: DataFrame, text_col: str = "text") -> Model:
     """Train on a bounded sample of labelled texts."""
     sample = labelled_sample(docs, labels, text_col).toArrow()
     texts = sample["text"].combine_chunks() if len(sample) else pa.array([], pa.string())
-    order = np.argsort(texts.to_numpy(zero_copy_only=False).astype(str), kind="stable") if len(sample) else []
+    order = pc.sort_indices(texts).to_numpy() if len(sample) else []
     toxic = sample["toxic"].to_numpy() if len(sample) else np.zeros(0, "i8")
     return train(texts.take(pa.array(order, pa.int64())), toxic[order] if len(sample) else toxic)
 

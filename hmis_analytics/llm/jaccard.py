@@ -1,15 +1,20 @@
 """Near-duplicate texts: an exact Jaccard join of word shingles by parity sketches.
 
-A text's sketch is a very wide bit vector in which each shingle flips one
-bit, so the Hamming distance of two sketches never exceeds the symmetric
-difference of the shingle sets. For similar texts that difference is at most
-a fixed share of their sizes, which by the pigeonhole principle leaves few of
-a text's bits unmatched: a text with more unmatched bits than its size band
-allows has no partner. The rest meet over their rarest bits only, form
-candidate clusters, and are verified on their shingle sets.
+A text's sketch is a bit vector, cut into as many blocks as half its size band
+allows shingles. Each shingle flips one bit of one block, so two flips cancel
+and the Hamming distance of two sketches never exceeds the symmetric
+difference of their shingle sets. A block is kept as the XOR of its set bits'
+codes. For similar texts the difference is at most a fixed share of their
+sizes, so by the pigeonhole principle they agree in one of any so many filled
+blocks, and a text with more unmatched blocks than that has no partner. The
+rest meet over their rarest blocks only, form candidate clusters, and are
+verified on their shingle sets.
+
+Where chance leaves a text too few filled blocks for that argument, it is also
+entered with a block for every single shingle; so no similar pair is missed.
 
 Nothing is dropped to escape large groups. Texts with equal shingle sets are
-one class from the start. A bit shared by many texts reaches its reducer once
+one class from the start. A block shared by many texts reaches its reducer once
 per slice of input. Clusters are compared in blocks, so no task holds more
 than two blocks.
 
@@ -24,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
@@ -39,8 +44,10 @@ SHINGLE = 5
 #: Texts of a candidate cluster that are compared at once with as many others.
 BLOCK = 1000
 
-_ROW_BITS = np.uint64(12)
 _HASH = np.uint64((1 << 52) - 1)
+#: Sketches of a text: in its own size band, in the band below, and with a block for each shingle.
+OWN, BELOW, SINGLE = 0, 1, 2
+_SKETCH = np.uint64(3)
 
 
 def shingle_sets(column: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -64,10 +71,44 @@ def shingle_sets(column: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.
 
 
 def _set_prints(sets: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """A fingerprint of each set; 0 for an empty one."""
+    """A fingerprint of each set, with room for a sketch number in its two lowest bits; 0 for an empty one."""
     sums = np.concatenate([np.zeros(1, "u8"), np.cumsum(mix(sets + np.uint64(1)))])
     size = np.diff(first)
-    return np.where(size > 0, mix(sums[first[1:]] - sums[first[:-1]] + size.astype("u8")), np.uint64(0)).view("i8")
+    return np.where(size > 0, mix(sums[first[1:]] - sums[first[:-1]] + size.astype("u8")) & ~_SKETCH, np.uint64(0)).view("i8")
+
+
+def _most_differing(size: np.ndarray, partner: np.ndarray) -> np.ndarray:
+    """Largest symmetric difference of similar sets with these sizes."""
+    return (size + partner) * (100 - THRESHOLD) // (100 + THRESHOLD)
+
+
+def parity_blocks(sets: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Filled blocks of the sketches of each set: (block, set, sketch), and how many each set has OWN and BELOW.
+
+    A band holds sizes from one power of four up to the next. A set whose
+    similar sets may lie in the band below has a sketch there too.
+    """
+    size = np.diff(first)
+    floor = np.int64(1) << ((np.frexp(np.maximum(size, 1))[1].astype("i8") - 1) // 2 * 2)
+    below = (floor > 1) & (-(-size * THRESHOLD // 100) < floor)
+    rows = np.repeat(np.arange(len(size)), size)
+    found, filled = [], []
+    for sketch, wanted, width in ((OWN, size > 0, floor * 2), (BELOW, below, floor // 2)):
+        take = wanted[rows]
+        bits, owner = sets[take], rows[take]
+        wide = width[owner].astype("u8")
+        # Sets are sorted, so the bits of a block follow each other.
+        block = (bits >> np.uint64(20)) * wide >> np.uint64(32)
+        begins = np.flatnonzero(np.append(True, (block[1:] != block[:-1]) | (owner[1:] != owner[:-1]))[: len(bits)])
+        parity = np.bitwise_xor.reduceat(mix(bits + np.uint64(1)), begins) if len(begins) else bits
+        owner = owner[begins]
+        found.append((mix(parity + mix(block[begins] + (wide[begins] << np.uint64(32)))), owner, np.full(len(owner), sketch)))
+        filled.append(np.bincount(owner, minlength=len(size)))
+    few = filled[OWN] <= _most_differing(size, size * 100 // THRESHOLD)
+    few = (few | below & (filled[BELOW] <= _most_differing(size, size)))[rows]
+    found.append((mix(sets[few]), rows[few], np.full(int(few.sum()), SINGLE)))
+    blocks, owner, sketch = (np.concatenate(x) for x in zip(*found, strict=True))
+    return blocks, owner, sketch, np.stack(filled)
 
 
 def _small(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[pa.RecordBatch]:
@@ -77,166 +118,184 @@ def _small(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[pa.Reco
 
 
 def shingle_classes(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add ``n_shingles`` and ``_class``, equal for equal shingle sets; the text is left out."""
+    """Add ``n_shingles``, the filled blocks of the sketches, and ``_class``, equal for equal shingle sets; the text is left out."""
 
     def add(batch: pa.RecordBatch) -> list[pa.Array]:
-        size, prints = [], []
+        parts = []
         for part in _small(iter([batch]), text_col):
             sets, first = shingle_sets(part.column(text_col))
-            size.append(np.diff(first))
-            prints.append(_set_prints(sets, first))
-        joined = [np.concatenate(x) if x else np.zeros(0, "i8") for x in (size, prints)]
-        return [pa.array(joined[0], pa.int64()), pa.array(joined[1], pa.int64())]
+            parts.append(np.stack([np.diff(first), _set_prints(sets, first), *parity_blocks(sets, first)[3]]))
+        return [pa.array(x, pa.int64()) for x in (np.concatenate(parts, axis=1) if parts else np.zeros((4, 0), "i8"))]
 
-    return with_fields(docs, {"n_shingles": LongType(), "_class": LongType()}, add, text_col).drop(text_col)
+    names = ("n_shingles", "_class", "_own_blocks", "_below_blocks")
+    return with_fields(docs, dict.fromkeys(names, LongType()), add, text_col).drop(text_col)
 
 
-#: One row per slice of input and bucket: bits of sketches, and which class of the slice each belongs to.
+#: One row per packet of texts and bucket: blocks of sketches, and which class of the packet each belongs to.
 _PACKED = StructType(
     [StructField("bucket", LongType())]
-    + [StructField(name, BinaryType()) for name in ("low", "high", "which", "classes", "known_bits", "known_classes")]
+    + [StructField(name, BinaryType()) for name in ("low", "high", "which", "classes", "known_blocks", "known_units")]
 )
-_SHARED = StructType([StructField("_class", LongType()), StructField("bit", LongType())])
-_SPLIT = np.uint16(1 << 15)
-#: A bucket's bits are told apart by this many of their own bits; more data means more buckets.
+#: A unit is one sketch of one class: the class plus the sketch's number.
+_SHARED = StructType([StructField("unit", LongType()), StructField("block", LongType())])
+#: Layout of ``which``: 12 bits of class, two of sketch, and whether several units of the slice have the block.
+_SPLIT, _CLASS_BITS = np.uint16(1 << 15), 12
+#: A bucket's blocks are told apart by this many of their own bits; more data means more buckets.
 _IN_BUCKET = np.uint64((1 << 40) - 1)
 
 
-def _sketch_bits(docs: DataFrame, text_col: str, buckets: int) -> DataFrame:
-    """Set bits of all sketches, dealt into buckets and packed per slice of input.
-
-    A bit that several classes of a slice have is sent to its bucket once,
-    marked as shared; for the other classes it is known to be shared and
+def _dealt(column: pa.Array, buckets: int, before: int) -> tuple[np.ndarray, list[list[bytes]]]:
+    """The classes of a slice of texts, and for each bucket its low, high, which, known_blocks and known_units."""
+    sets, first = shingle_sets(column)
+    prints = _set_prints(sets, first)
+    blocks, owner, sketch, _ = parity_blocks(sets, first)
+    classes, own = np.unique(prints, return_index=True)
+    place = np.full(len(prints), -1)
+    place[own[classes != 0]] = np.flatnonzero(classes != 0)
+    take = place[owner] >= 0
+    blocks, which = blocks[take], place[owner[take]] + before | sketch[take] << _CLASS_BITS
+    bucket = blocks % np.uint64(buckets)
+    blocks = blocks // np.uint64(buckets) & _IN_BUCKET
+    order = np.lexsort((blocks, bucket))
+    blocks, which, bucket = blocks[order], which[order], bucket[order]
+    again = np.append(False, (blocks[1:] == blocks[:-1]) & (bucket[1:] == bucket[:-1]))[: len(blocks)]
+    shared = np.append(again[1:], False)[: len(blocks)] & ~again
+    known = blocks[again] * np.uint64(buckets) + bucket[again]
+    units = classes[(which[again] & (1 << _CLASS_BITS) - 1) - before] | which[again] >> _CLASS_BITS
+    which = which.astype("u2") | np.where(shared, _SPLIT, np.uint16(0))
+    blocks, which, bucket = blocks[~again], which[~again], bucket[~again]
+    cuts = np.searchsorted(bucket, np.arange(buckets + 1, dtype="u8"))
+    apart = np.linspace(0, len(known), buckets + 1).astype(int)
+    low, high = blocks.astype("u4"), (blocks >> np.uint64(32)).astype("u1")
+    near = [slice(*x) for x in zip(cuts, cuts[1:], strict=False)]
+    far = [slice(*x) for x in zip(apart, apart[1:], strict=False)]
+    return classes, [
+        [low[a].tobytes(), high[a].tobytes(), which[a].tobytes(), known[b].tobytes(), units[b].tobytes()]
+        for a, b in zip(near, far, strict=True)
+    ]
+
+
+def _sketch_blocks(docs: DataFrame, text_col: str, buckets: int) -> DataFrame:
+    """Filled blocks of all sketches, dealt into buckets and packed for up to 4096 texts at once.
+
+    A block that several units of a slice have is sent to its bucket once,
+    marked as shared; for the other units it is known to be shared and
     travels apart, spread over all buckets.
     """
 
+    def packet(classes: list[np.ndarray], dealt: list[list[list[bytes]]]) -> pa.RecordBatch:
+        joined = [[b"".join(x) for x in zip(*(part[b] for part in dealt), strict=True)] for b in range(buckets)]
+        low, high, which, known, units = zip(*joined, strict=True)
+        columns = (low, high, which, [np.concatenate(classes).tobytes()] * buckets, known, units)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(range(buckets), pa.int64()), *(pa.array(c, pa.binary()) for c in columns)], _PACKED.names
+        )
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes: list[np.ndarray] = []
+        dealt: list[list[list[bytes]]] = []
         for batch in _small(batches, text_col):
-            sets, first = shingle_sets(batch.column(text_col))
-            prints = _set_prints(sets, first)
-            classes, own = np.unique(prints, return_index=True)
-            which = np.full(len(prints), -1)
-            which[own[classes != 0]] = np.flatnonzero(classes != 0)
-            which = np.repeat(which, np.diff(first))
-            bits, which = sets[which >= 0], which[which >= 0]
-            bucket = bits % np.uint64(buckets)
-            bits = (bits // np.uint64(buckets) & _IN_BUCKET) * np.uint64(buckets) + bucket
-            order = np.lexsort((bits, bucket))
-            bits, which, bucket = bits[order], which[order].astype("u2"), bucket[order]
-            again = np.append(False, bits[1:] == bits[:-1])
-            shared = np.append(again[1:], False) & ~again if len(bits) else again[:0]
-            again = again[: len(bits)]
-            known_bits, known_classes = bits[again], classes[which[again]]
-            which = which | np.where(shared, _SPLIT, np.uint16(0))
-            bits, which, bucket = bits[~again] // np.uint64(buckets), which[~again], bucket[~again]
-            cuts = np.searchsorted(bucket, np.arange(buckets + 1, dtype="u8"))
-            apart = np.linspace(0, len(known_bits), buckets + 1).astype(int)
-            columns: list[list[bytes]] = [[] for _ in _PACKED.names[1:]]
-            for b in range(buckets):
-                own, far = slice(cuts[b], cuts[b + 1]), slice(apart[b], apart[b + 1])
-                values = (
-                    bits[own].astype("u4"),
-                    (bits[own] >> np.uint64(32)).astype("u1"),
-                    which[own],
-                    classes,
-                    known_bits[far],
-                    known_classes[far],
-                )
-                for column, value in zip(columns, values, strict=True):
-                    column.append(value.tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(buckets), pa.int64()), *(pa.array(c, pa.binary()) for c in columns)], _PACKED.names
-            )
+            before = sum(map(len, classes))
+            if before + batch.num_rows > 1 << _CLASS_BITS:
+                yield packet(classes, dealt)
+                classes, dealt, before = [], [], 0
+            own, parts = _dealt(batch.column(text_col), buckets, before)
+            classes.append(own)
+            dealt.append(parts)
+        if classes:
+            yield packet(classes, dealt)
 
     return docs.select(text_col).mapInArrow(run, _PACKED)
 
 
-def shared_bits(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """(_class, bit) of every sketch bit that at least two classes have, at times repeated for a class with copies in many slices."""
+def shared_blocks(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """(unit, block) of every filled block that at least two units have, at times repeated for a class with copies in many slices."""
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list[dict]] = {}
 
-        def out(classes: np.ndarray, bits: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(classes), pa.array(bits.astype("i8"))], _SHARED.names)
+        def out(units: np.ndarray, blocks: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(units), pa.array(blocks.astype("i8"))], _SHARED.names)
 
         for batch in batches:
             for row in batch.to_pylist():
-                if row["known_bits"]:
-                    yield out(np.frombuffer(row.pop("known_classes"), "i8"), np.frombuffer(row.pop("known_bits"), "u8"))
+                if row["known_blocks"]:
+                    yield out(np.frombuffer(row.pop("known_units"), "i8"), np.frombuffer(row.pop("known_blocks"), "u8"))
                 held.setdefault(row["bucket"], []).append(row)
         for bucket in list(held):
             rows = held.pop(bucket)
-            bits = np.empty(sum(len(r["high"]) for r in rows), "u8")
-            classes, split, at = np.empty(len(bits), "i8"), np.empty(len(bits), bool), 0
-            while rows:  # unpacked one by one, to hold each bit once
+            blocks = np.empty(sum(len(r["high"]) for r in rows), "u8")
+            units, split, at = np.empty(len(blocks), "i8"), np.empty(len(blocks), bool), 0
+            while rows:  # unpacked one by one, to hold each block once
                 row = rows.pop()
                 own = slice(at, at := at + len(row["high"]))
                 which = np.frombuffer(row["which"], "u2")
-                bits[own] = np.frombuffer(row["high"], "u1")
-                bits[own] = bits[own] << np.uint64(32) | np.frombuffer(row["low"], "u4")
-                classes[own] = np.frombuffer(row["classes"], "i8")[which & ~_SPLIT]
+                blocks[own] = np.frombuffer(row["high"], "u1")
+                blocks[own] = blocks[own] << np.uint64(32) | np.frombuffer(row["low"], "u4")
                 split[own] = which >= _SPLIT
-            order = np.argsort(bits)
-            bits, classes, split = bits[order], classes[order], split[order]
+                which = which & ~_SPLIT
+                units[own] = np.frombuffer(row["classes"], "i8")[which & (1 << _CLASS_BITS) - 1] | which >> _CLASS_BITS
+            order = np.argsort(blocks)
+            blocks, units, split = blocks[order], units[order], split[order]
             del order
-            begins = np.flatnonzero(np.append(True, bits[1:] != bits[:-1]))[: len(bits)]
+            begins = np.flatnonzero(np.append(True, blocks[1:] != blocks[:-1]))[: len(blocks)]
             if len(begins):
-                many = np.minimum.reduceat(classes, begins) != np.maximum.reduceat(classes, begins)
+                many = np.minimum.reduceat(units, begins) != np.maximum.reduceat(units, begins)
                 many |= np.logical_or.reduceat(split, begins)
-                take = np.repeat(many, np.diff(np.append(begins, len(bits))))
-                bits, classes = bits[take], classes[take]
-                order = np.lexsort((classes, bits))
-                bits, classes = bits[order], classes[order]
-                new = np.append(True, (bits[1:] != bits[:-1]) | (classes[1:] != classes[:-1]))[: len(bits)]
-                yield out(classes[new], bits[new] * np.uint64(buckets) + np.uint64(bucket))
-
-    packed = _sketch_bits(docs, text_col, buckets).repartition(buckets, "bucket")
+                take = np.repeat(many, np.diff(np.append(begins, len(blocks))))
+                blocks, units = blocks[take], units[take]
+                order = np.lexsort((units, blocks))
+                blocks, units = blocks[order], units[order]
+                new = np.append(True, (blocks[1:] != blocks[:-1]) | (units[1:] != units[:-1]))[: len(blocks)]
+                yield out(units[new], blocks[new] * np.uint64(buckets) + np.uint64(bucket))
+
+    packed = _sketch_blocks(docs, text_col, buckets).repartition(buckets, "bucket")
     return packed.mapInArrow(run, _SHARED)
 
 
-def _allowed(n: Column) -> Column:
-    """Most differing bits that a set of ``n`` shingles has with a similar one, itself at most n * 100 / THRESHOLD large."""
-    largest = F.floor(n * 100 / THRESHOLD)
-    return F.floor((n + largest) * (100 - THRESHOLD) / (100 + THRESHOLD))
+def _units(classes: DataFrame) -> DataFrame:
+    """(unit, _class, filled, allowed): the filled blocks of each sketch, and how many of them a similar text may lack."""
+    n = F.col("n_shingles")
+    larger = F.floor((n + F.floor(n * 100 / THRESHOLD)) * (100 - THRESHOLD) / (100 + THRESHOLD))
+    smaller = F.floor(2 * n * (100 - THRESHOLD) / (100 + THRESHOLD))  # in the band below, all are smaller
+    sketches = [(OWN, F.col("_own_blocks"), larger), (BELOW, F.col("_below_blocks"), smaller), (SINGLE, n, larger)]
+    rows = [
+        F.struct((F.col("_class") + F.lit(k)).alias("unit"), filled.alias("filled"), allowed.alias("allowed"))
+        for k, filled, allowed in sketches
+    ]
+    return classes.select("_class", F.inline(F.array(*rows)))
 
 
-def near_bits(shared: DataFrame, sizes: DataFrame) -> DataFrame:
-    """(_class, bit, n_shingles), once each, of the classes that share enough bits to have a similar one."""
-    known = shared.groupBy("_class").agg(F.count("*").alias("known")).join(sizes, "_class")
-    near = known.where(F.col("n_shingles") - F.col("known") <= _allowed(F.col("n_shingles"))).select("_class", "n_shingles")
-    # The join has dealt the rows by class already, so they are made distinct in place.
-    return shared.join(near, "_class").distinct()
+def near_blocks(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """(unit, block, _class, filled, allowed), once each, of the units that share enough blocks to have a similar one."""
+    known = shared.groupBy("unit").agg(F.count("*").alias("known")).join(_units(classes), "unit")
+    near = known.where(F.col("filled") - F.col("known") <= F.col("allowed")).drop("known")
+    # The join has dealt the rows by unit already, so they are made distinct in place.
+    return shared.join(near, "unit").distinct()
 
 
-def candidate_pairs(shared: DataFrame, sizes: DataFrame) -> DataFrame:
+def candidate_pairs(shared: DataFrame, classes: DataFrame) -> DataFrame:
     """Pairs (a, b) of classes that connect all classes that may be similar.
 
-    ``sizes`` has ``_class`` and ``n_shingles``. Of a class's bits at most
-    ``_allowed`` may differ, so similar classes agree in one of their
-    ``_allowed + 1`` rarest bits; unshared ones are the rarest.
+    ``classes`` has the columns of ``shingle_classes``. Of a unit's filled
+    blocks at most ``allowed`` may differ, so similar units agree in one of
+    their ``allowed + 1`` rarest blocks; unshared ones are the rarest.
     """
-    own = near_bits(shared, sizes).checkpoint()
-    spread = own.groupBy("bit").agg(F.count("*").alias("df")).where("df > 1")
-    bits = F.array_sort(F.collect_list(F.struct("df", "bit")))
+    own = near_blocks(shared, classes).checkpoint()
+    spread = own.groupBy("block").agg(F.count("*").alias("df")).where("df > 1")
     rarest = (
-        own.join(spread, "bit")
-        .groupBy("_class", "n_shingles")  # one text's own bits
-        .agg(bits.alias("bits"))
-        .withColumn("take", _allowed(F.col("n_shingles")) + 1 - (F.col("n_shingles") - F.size("bits")))
+        own.join(spread, "block")
+        .groupBy("unit", "_class", "filled", "allowed")  # one text's own blocks
+        .agg(F.array_sort(F.collect_list(F.struct("df", "block"))).alias("blocks"))
+        .withColumn("take", F.col("allowed") + 1 - (F.col("filled") - F.size("blocks")))
         .where("take > 0")
-        .select("_class", "n_shingles", F.explode(F.slice("bits", F.lit(1), F.col("take").cast("int"))).alias("b"))
-    )
-    # Sizes of similar sets differ by a third at most: a set meets its own band and, near its edge, the one below.
-    band = F.floor(F.log(4.0, F.col("n_shingles") + 0.5))
-    below = F.ceil(F.col("n_shingles") * THRESHOLD / 100) < F.pow(F.lit(4.0), band)
-    keyed = rarest.select(
-        "_class", F.col("b.bit").alias("bit"), F.explode(F.when(below, F.array(band, band - 1)).otherwise(F.array(band))).alias("band")
+        .select("_class", F.explode(F.slice("blocks", F.lit(1), F.col("take").cast("int"))).alias("b"))
+        .select("_class", F.col("b.block").alias("block"))
     )
-    hubs = keyed.groupBy("band", "bit").agg(F.min("_class").alias("hub"), F.max("_class").alias("most")).where("hub < most")
-    return keyed.join(hubs, ["band", "bit"]).where("_class <> hub").select(F.col("_class").alias("a"), F.col("hub").alias("b")).distinct()
+    hubs = rarest.groupBy("block").agg(F.min("_class").alias("hub"), F.max("_class").alias("most")).where("hub < most")
+    return rarest.join(hubs, "block").where("_class <> hub").select(F.col("_class").alias("a"), F.col("hub").alias("b")).distinct()
 
 
 _LINKS = StructType([StructField("a", LongType()), StructField("b", LongType())])
@@ -312,8 +371,9 @@ def near_duplicates(docs: DataFrame, text_col: str = "text") -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", text_col)
     own = shingle_classes(docs, text_col).checkpoint()
-    classes = own.where("_class <> 0").groupBy("_class").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
-    pairs = candidate_pairs(shared_bits(docs, text_col), classes.select("_class", "n_shingles"))
+    same = [F.first(c).alias(c) for c in ("n_shingles", "_own_blocks", "_below_blocks")]
+    classes = own.where("_class <> 0").groupBy("_class").agg(F.min("doc_id").alias("doc_id"), *same)
+    pairs = candidate_pairs(shared_blocks(docs, text_col), classes)
     links = _verified(docs, text_col, classes, connected_components(pairs))
     joined = connected_components(links)
     least = joined.join(classes, F.col("id") == F.col("_class")).groupBy("component").agg(F.min("doc_id").alias("least"))

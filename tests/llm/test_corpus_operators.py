@@ -9,6 +9,7 @@ import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,12 +68,54 @@ def test_many_short_texts_in_one_slice(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (1, i - i % 2) for i in range(5000)}
 
 
-def test_copies_share_their_bits_once(spark):
+def test_copies_share_their_blocks_once(spark):
     text = " ".join(f"w{i}" for i in range(30))
     rows = [(i, text) for i in range(40)] + [(40, text + " more")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
-    sizes = jaccard.shingle_classes(docs).select("_class", "n_shingles").distinct()
-    assert jaccard.near_bits(jaccard.shared_bits(docs), sizes).count() == 2 * 26
+    classes = jaccard.shingle_classes(docs).drop("doc_id").distinct()
+    near = jaccard.near_blocks(jaccard.shared_blocks(docs), classes).where(f"unit - _class = {jaccard.OWN}")
+    own = [jaccard.parity_blocks(*jaccard.shingle_sets(pa.array([t]))) for t in (text, text + " more")]
+    common = set(own[0][0][own[0][2] == jaccard.OWN]) & set(own[1][0][own[1][2] == jaccard.OWN])
+    assert near.count() == 2 * len(common) > 0
+
+
+def test_sketches_differ_in_no_more_blocks_than_sets_in_shingles():
+    rng = random.Random(8)
+    for n in (1, 3, 15, 16, 20, 64, 70, 255, 300, 1100):
+        words = [str(rng.random()) for _ in range(n + 4)]
+        other = words[: len(words) - n // 8]
+        a, b = (set(jaccard.shingle_sets(pa.array([" ".join(w)]))[0].tolist()) for w in (words, other))
+        assert 100 * len(a & b) >= 75 * len(a | b)
+        first, second = (
+            set(zip(blocks.tolist(), sketch.tolist(), strict=True))
+            for blocks, _, sketch, _ in (jaccard.parity_blocks(*jaccard.shingle_sets(pa.array([" ".join(w)]))) for w in (words, other))
+        )
+        met = {block for block, _ in first} & {block for block, _ in second}
+        assert met, n
+        own = [{block for block, sketch in x if sketch == jaccard.OWN} for x in (first, second)]
+        if (len(a).bit_length() - 1) // 2 == (len(b).bit_length() - 1) // 2:  # the same band
+            assert max(len(own[0] - own[1]), len(own[1] - own[0])) <= len(a ^ b)
+
+
+def test_similar_texts_of_every_size_are_linked(spark):
+    rng = random.Random(9)
+    texts = []
+    for n in [*range(1, 80), 250, 256, 257, 300, 340, 1020, 1030, 1360]:
+        words = [str(rng.randrange(10**9)) for _ in range(n + 4)]
+        texts += [" ".join(words), " ".join(words[: len(words) - n // 4]), " ".join([*words[: len(words) - n // 3 - 1], "end"])]
+    sets = [shingles(t) for t in texts]
+    expected = {}
+    for i in range(0, len(sets), 3):  # only the three texts of one size share words
+        root = [0, 1, 2]
+        for _ in root:
+            for a in range(3):
+                for b in range(3):
+                    x, y = sets[i + a], sets[i + b]
+                    if 100 * len(x & y) >= 75 * len(x | y):
+                        root[a] = root[b] = min(root[a], root[b])
+        expected |= {i + k: i + root[k] for k in range(3)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in jaccard.near_duplicates(docs).collect()} == expected
 
 
 def test_quality_counts_match_plain_python(docs):

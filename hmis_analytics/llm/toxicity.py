@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from hmis_analytics.llm.frames import with_fields
+from hmis_analytics.llm.frames import slices, with_fields
 from hmis_analytics.llm.words import ALPHANUMERIC, FOLDED, mix, powers, text_bytes, words
 
 #: Bounds of the training sample: texts per class, and characters of a text that may be in it.
@@ -94,6 +94,24 @@ def windows(column: pa.Array) -> tuple[Bags, np.ndarray, np.ndarray, np.ndarray]
     return bags, which, np.cumsum(opens) - 1, rows[opens]
 
 
+def sliced_windows(column: pa.Array) -> tuple[Bags, np.ndarray, np.ndarray, np.ndarray]:
+    """``windows`` of a long column, read in slices; a word of several slices has its subwords in each."""
+    batch = pa.RecordBatch.from_arrays([column], ["text"])
+    features, at, which, window, text = [], [np.zeros(1, "i8")], [], [], []
+    n_features = n_words = n_windows = n_texts = 0
+    for part in slices(iter([batch]), "text"):
+        bags, own_which, own_window, own_text = windows(part.column("text"))
+        features.append(bags.features.astype("i4"))
+        at.append(bags.at[1:] + n_features)
+        which.append(own_which + n_words)
+        window.append(own_window + n_windows)
+        text.append(own_text + n_texts)
+        n_features, n_words = n_features + len(bags.features), n_words + len(bags.at) - 1
+        n_windows, n_texts = n_windows + len(own_text), n_texts + part.num_rows
+    joined = [np.concatenate(x) if x else np.zeros(0, "i8") for x in (features, at, which, window, text)]
+    return Bags(joined[0], joined[1]), joined[2], joined[3], joined[4]
+
+
 @dataclass
 class Model:
     """What scoring needs: each subword's share in the difference of the two classes' logits, and the bias."""
@@ -124,7 +142,7 @@ def train(texts: pa.Array, toxic: np.ndarray, passes: int = 10, rate: float = 0.
     if len(set(toxic.tolist())) < 2:
         return Model(np.zeros(0, "f4"), 0.0)
     rng = np.random.default_rng(seed)
-    bags, which, window, text = windows(texts)
+    bags, which, window, text = sliced_windows(texts)
     embeddings = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype("f4")
     softmax = rng.normal(0, 0.5, (DIMENSIONS, 2)).astype("f4")
     bias = np.zeros(2, "f4")

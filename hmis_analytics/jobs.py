@@ -20,8 +20,10 @@ from hmis_analytics.operators import (
     hierarchy,
     ingest,
     metadata,
+    outlook,
     peers,
     quality,
+    release,
     reports,
     series,
     star,
@@ -594,6 +596,11 @@ def restatement_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(restate(chain, rows, chain.tables.value_exports), "restatement_history")
 
 
+def expected_final_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each month's service volume will end once late reports are in."""
+    return _published(outlook.expected_final_volumes(restatement_history(spark, data_dir)), "expected_final_volumes")
+
+
 def dim_data_element_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data-element dimension with the time each definition was valid."""
     return _published(drift.definition_history(ExportTables(spark, data_dir).metadata_exports), "dim_data_element_history")
@@ -628,6 +635,19 @@ def filled_service_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(filled, "filled_service_volumes")
 
 
+def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's volumes for the next three months, and past forecasts beside what came."""
+    return _published(outlook.volume_forecast(filled_service_volumes(spark, data_dir)), "volume_forecast")
+
+
+def public_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly figures per district and country for publication, small counts hidden."""
+    c = _chain(spark, data_dir)
+    t = c.tables
+    shown = release.public_release(_unit_totals(c), reports.additive_elements(t.metadata_exports), t.org_units, t.org_units_rows)
+    return _published(shown, "public_release")
+
+
 # --- reporting forms --------------------------------------------------------
 
 

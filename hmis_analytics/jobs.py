@@ -31,13 +31,15 @@ from hmis_analytics.operators import (
 from hmis_analytics.plans import incremental
 from hmis_analytics.plans.chain import RecordChain
 from hmis_analytics.plans.incremental import incremental_fact_load
+from hmis_analytics.plans.metadata_refresh import earlier_snapshots, refresh_metadata
 from hmis_analytics.plans.publish import publish_fact, read_fact, write_fact
 from hmis_analytics.plans.resumable import committed_rows
 from hmis_analytics.plans.resumable import resumable_ingest as run_resumable_ingest
 from hmis_analytics.plans.restatement import restatement_history as restate
 from hmis_analytics.plans.warehouse import build_warehouse as build
+from hmis_analytics.plans.withdrawal import withdraw_documents
 from hmis_analytics.session import new_run_dir
-from hmis_analytics.sources.sinks import write_table
+from hmis_analytics.sources.sinks import write_partitioned, write_table
 from hmis_analytics.sources.tables import ExportTables
 
 
@@ -388,7 +390,7 @@ def upsert_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month of the later delivery labelled new, changed or unchanged."""
     tables = ExportTables(spark, data_dir)
-    return incremental.month_changes(RecordChain(tables).valid, _delivery(tables))
+    return incremental.month_changes(RecordChain(tables).valid, _delivery(tables)).drop("rewrite")
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -396,6 +398,29 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental_fact_load(spark, ExportTables(spark, data_dir), new_run_dir(spark, "incremental"))
 
 
+def withdraw_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take documents with a corrupt envelope back out of the written current-values fact."""
+    tables = ExportTables(spark, data_dir)
+    records = RecordChain(tables).valid.unionByName(_delivery(tables))
+    fact = RecordChain(tables, valid=dedup.latest_rows(records)).fact
+    path = f"{new_run_dir(spark, 'withdrawal')}/fact_current_values"
+    write_partitioned(fact, path, [incremental.MONTH])
+    faulty = ingest.corrupt_envelope(tables.value_exports).where("corrupt_envelope")
+    return withdraw_documents(
+        spark, path, fact.schema, records, faulty, lambda rows: RecordChain(tables, valid=rows).fact
+    )
+
+
+def metadata_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the fact as the previous metadata snapshot described it, then refresh it with the latest."""
+    tables = ExportTables(spark, data_dir)
+    earlier = earlier_snapshots(tables.metadata_exports)
+    fact = RecordChain(tables, snapshots=earlier).fact
+    path = f"{new_run_dir(spark, 'refresh')}/fact_service_delivery"
+    write_fact(fact, path)
+    return refresh_metadata(spark, path, fact.schema, earlier, tables.metadata_exports)
+
+
 # --- metadata drift ---------------------------------------------------------
 
 

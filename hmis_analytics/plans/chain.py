@@ -42,11 +42,19 @@ class RecordChain:
     valid-row DataFrame (deduplicated, merged with a later delivery, a
     stream micro-batch) to run the same chain over it. With
     ``drop_unresolved`` only rows whose element, option combo and org unit
-    all resolve enter the chain.
+    all resolve enter the chain. ``snapshots`` replaces the landed metadata
+    snapshots, to see the records as an earlier one described them.
     """
 
-    def __init__(self, tables: ExportTables, valid: DataFrame | None = None, drop_unresolved: bool = False):
+    def __init__(
+        self,
+        tables: ExportTables,
+        valid: DataFrame | None = None,
+        drop_unresolved: bool = False,
+        snapshots: DataFrame | None = None,
+    ):
         self.tables = tables
+        self.snapshots = snapshots if snapshots is not None else tables.metadata_exports
         self._valid = valid
         self.drop_unresolved = drop_unresolved
 
@@ -67,11 +75,11 @@ class RecordChain:
 
     @cached_property
     def elements(self) -> DataFrame:
-        return metadata.element_lookup(self.tables.metadata_exports)
+        return metadata.element_lookup(self.snapshots)
 
     @cached_property
     def combos(self) -> DataFrame:
-        return metadata.combo_lookup(self.tables.metadata_exports)
+        return metadata.combo_lookup(self.snapshots)
 
     @cached_property
     def org_lookup(self) -> DataFrame:

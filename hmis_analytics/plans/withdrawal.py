@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hmis_analytics.operators import dedup
 from hmis_analytics.operators.ingest import OBSERVATION_KEY
-from hmis_analytics.plans.incremental import MONTH, in_months, key_month, replace_fact_months
-from hmis_analytics.session import ensure_checkpoint_dir
+from hmis_analytics.plans.incremental import MONTH, in_months, key_month, latest_by_month, replace_fact_months
+from hmis_analytics.sources.sinks import staged
 
 
 def _per_month(rows: DataFrame, keys: list[str] | None = None) -> dict[str | None, int]:
@@ -55,21 +54,20 @@ def withdraw_documents(
     faulty = faulty.select("export_id").distinct()
     rows_before = _per_month(fact)
 
-    ensure_checkpoint_dir(spark)
-    touched = fact.join(faulty, "export_id", "left_semi").select(MONTH, *OBSERVATION_KEY).distinct().checkpoint()
+    touched = staged(fact.join(faulty, "export_id", "left_semi").select(MONTH, *OBSERVATION_KEY).distinct(), "touched")
     lost = _per_month(touched)
     restored: dict[str | None, int] = {}
     rows_after = dict(rows_before)
     if lost:
         months = list(lost)
         remaining = key_month(records).where(in_months(months)).drop(MONTH).join(faulty, "export_id", "left_anti")
-        replacements = dedup.latest_rows(_of_keys(remaining, touched)).checkpoint()
+        replacements = staged(latest_by_month(_of_keys(remaining, touched)), "replacements")
         restored = _per_month(key_month(replacements))
         kept = fact.where(in_months(months)).join(faulty, "export_id", "left_anti")
         # Materialised before the folders that it is read from are replaced.
-        rebuilt = kept.select(*schema.names).unionByName(build_fact(replacements).select(*schema.names)).checkpoint()
+        rebuilt = staged(kept.select(*schema.names).unionByName(build_fact(replacements).select(*schema.names)), "rebuilt")
         filled = _per_month(rebuilt)
-        replace_fact_months(rebuilt, fact_path)
+        replace_fact_months(rebuilt, fact_path, gathered=True)
         for month in months:
             rows_after[month] = filled.get(month, 0)
             if month not in filled:

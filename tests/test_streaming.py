@@ -7,6 +7,8 @@ wave is a late document for an earlier month.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from hmis_analytics.operators import ingest
@@ -79,3 +81,12 @@ def test_replayed_batch_does_not_double(spark, scratch):
     landing.valid_rows_stream(spark, src, f"{scratch}/valid")
     landing.valid_rows_stream(spark, src, f"{scratch}/valid")
     assert landing.appended_rows(spark, f"{scratch}/valid").where(F.col("export_id") == 1).count() == 1
+
+
+def test_all_landed_files_make_one_batch_without_a_limit(spark, scratch):
+    src = f"{scratch}/landing"
+    for wave in WAVES * 3:
+        land(spark, wave, src)
+    landing.valid_rows_stream(spark, src, f"{scratch}/valid", files_per_batch=None)
+    assert os.listdir(f"{scratch}/valid/valid") == ["batch_id=0"]
+    assert landing.appended_rows(spark, f"{scratch}/valid").count() == 12

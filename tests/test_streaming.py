@@ -90,3 +90,13 @@ def test_all_landed_files_make_one_batch_without_a_limit(spark, scratch):
     landing.valid_rows_stream(spark, src, f"{scratch}/valid", files_per_batch=None)
     assert os.listdir(f"{scratch}/valid/valid") == ["batch_id=0"]
     assert landing.appended_rows(spark, f"{scratch}/valid").count() == 12
+
+
+def test_lookups_are_worked_out_once_for_all_batches(spark, scratch):
+    tables(spark, scratch)
+    src = f"{scratch}/landing"
+    for wave in WAVES:
+        land(spark, wave, src)
+    landing.late_reports_stream(spark, scratch, src, f"{scratch}/late", files_per_batch=1)
+    assert len([d for d in os.listdir(f"{scratch}/late/updates") if d.startswith("batch_id=")]) == len(WAVES)
+    assert len(os.listdir(f"{scratch}/late/lookups")) == 1

@@ -178,3 +178,11 @@ def test_upsert_is_latest_over_both(spark):
     first, second = rows.limit(3), rows.subtract(rows.limit(3))
     merged = dedup.upsert(dedup.latest_rows(first), second).select(*ROW_COLUMNS)
     assert sorted(merged.collect(), key=str) == sorted(dedup.latest_rows(rows).collect(), key=str)
+
+
+def test_records_are_shuffled_before_they_are_sorted_by_key(spark):
+    """Made-up records; a scan's split can be large, and a task that sorts one needs as much memory."""
+    text = [F.col("id").cast("string").alias(c) for c in ROW_COLUMNS[1:]]
+    rows = spark.range(100).select(F.col("id").alias("export_id"), *text)
+    plan = dedup.latest_values(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Exchange hashpartitioning") > max(plan.rindex("Sort "), plan.rindex("SortAggregate"))

@@ -7,8 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hmis_analytics.functions import exact, year_month_label
-from hmis_analytics.functions.calendar import month_index_of_label
+from hmis_analytics.functions import exact
+from hmis_analytics.functions.calendar import label_of_month_index, month_index_of_label
 from hmis_analytics.session import ensure_checkpoint_dir
 
 SERIES = ["country_name", "dataElement_uid"]
@@ -96,5 +96,4 @@ def volume_forecast(volumes: DataFrame, least_history: int = 12, months_ahead: i
     rows = rows.withColumns(missed).where(F.col("earlier") >= least_history)
     least = F.least(*missed)
     chosen = reduce(lambda rest, k: F.when(F.col(f"{k}_missed") == least, F.col(k)).otherwise(rest), reversed(list(guesses)), F.col("last_value"))
-    label = year_month_label(F.make_date(F.floor(F.col("month") / 12).cast("int"), F.col("month") % 12 + 1, F.lit(1)))
-    return rows.select(*SERIES, label.alias("year_month"), "actual", chosen.cast("double").alias("forecast"))
+    return rows.select(*SERIES, label_of_month_index("month").alias("year_month"), "actual", chosen.cast("double").alias("forecast"))

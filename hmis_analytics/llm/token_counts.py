@@ -26,18 +26,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from hmis_analytics.llm.bpe import codec
+from hmis_analytics.llm.bpe import REMEMBERED, codec
 from hmis_analytics.llm.frames import with_fields
 
 GROUP = ("source", "lang", "tokenizer")
 INSERT, DELETE = 1, -1
 
 
-def count_tokens(docs: DataFrame, definition: str, version: str, text_col: str = "text") -> DataFrame:
-    """Add ``n_tokens`` and the name of the tokenizer version that counted them."""
+def count_tokens(
+    docs: DataFrame, definition: str, version: str, text_col: str = "text", remembered: int = REMEMBERED
+) -> DataFrame:
+    """Add ``n_tokens`` and the name of the tokenizer version that counted them.
+
+    Workers remember the encoding of ``remembered`` pieces, at about 200 bytes each.
+    """
 
     def add(batch: pa.RecordBatch) -> list[pa.Array]:
-        own = codec(definition)
+        own = codec(definition, remembered)
         return [pa.array(np.array([len(own.encode(t or "")) for t in batch.column(text_col).to_pylist()], "i8"))]
 
     return with_fields(docs, {"n_tokens": LongType()}, add, text_col).withColumn("tokenizer", F.lit(version))

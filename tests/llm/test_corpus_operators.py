@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 import re
@@ -315,6 +316,14 @@ def test_a_batch_counts_once(spark, scratch):
     assert [tuple(r) for r in token_counts.totals(spark, scratch).collect()] == [("a", None, "v", 1, 5)]
 
 
+def test_token_counts_are_the_same_however_few_pieces_are_remembered(spark):
+    definition = json.dumps({"model": {"vocab": {c: b for c, b in bpe._byte_letters().items()}, "merges": []}})
+    docs = spark.createDataFrame([("one two three one",), (None,), ("Über",)], "text string")
+    for remembered in (1, 1000):
+        counted = token_counts.count_tokens(docs, definition, "bytes", remembered=remembered)
+        assert [r.n_tokens for r in counted.collect()] == [17, 0, 5]
+
+
 def test_unseen_misspellings_score_as_toxic(spark):
     # Insults made up for the test.
     rng = random.Random(1)

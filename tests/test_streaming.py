@@ -12,6 +12,7 @@ import os
 from pyspark.sql import functions as F
 
 from hmis_analytics.operators import ingest
+from hmis_analytics.session import settings
 from hmis_analytics.sources.tables import (
     DATA_VALUES_SCHEMA,
     METADATA_EXPORTS_SCHEMA,
@@ -100,3 +101,16 @@ def test_lookups_are_worked_out_once_for_all_batches(spark, scratch):
     landing.late_reports_stream(spark, scratch, src, f"{scratch}/late", files_per_batch=1)
     assert len([d for d in os.listdir(f"{scratch}/late/updates") if d.startswith("batch_id=")]) == len(WAVES)
     assert len(os.listdir(f"{scratch}/late/lookups")) == 1
+
+
+def test_state_parts_follow_the_cores(spark, scratch):
+    tables(spark, scratch)
+    src = f"{scratch}/landing"
+    with settings(spark, {landing.PARTITIONS_CONF: 50}):
+        for wave in WAVES[:2]:
+            land(spark, wave, src)
+            landing.facility_completeness_stream(spark, scratch, src, f"{scratch}/complete")
+        assert spark.conf.get(landing.PARTITIONS_CONF) == "50"
+    parts = [d for d in os.listdir(f"{scratch}/complete/checkpoint/state/0") if d.isdigit()]
+    assert len(parts) == min(50, landing.STATE_PARTS_PER_CORE * spark.sparkContext.defaultParallelism)
+    assert landing.current_facility_completeness(spark, f"{scratch}/complete").count() == 3

@@ -9,9 +9,9 @@ does: one insult in a long text is not averaged away.
 
 Training takes at most ``MAX_TEXTS`` labelled texts per class, of at most
 ``MAX_LENGTH`` characters each and chosen by a hash of their ids; that
-bounds what reaches the caller's process. Which
-window of a toxic text is the toxic one is not labelled: a first pass marks
-all of them, later passes only the worst one of each text.
+bounds the one task that trains. Which window of a toxic text is the toxic one
+is not labelled: a first pass marks all of them, later passes only the worst
+one of each text.
 
 Defined results: NULL and empty texts have no window and score as an empty
 window does, near 0; repeated rows score alike; without labels of both
@@ -20,11 +20,11 @@ classes every text scores 0; columns named like a result are replaced.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -44,6 +44,7 @@ BUCKETS = 1 << 17
 DIMENSIONS = 8
 
 _STEP = np.uint64(0xA0761D6478BD642F)
+_MODEL = pa.schema([("weights", pa.binary()), ("bias", pa.float64())])
 
 
 @dataclass
@@ -205,12 +206,19 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, text_col: str = "text")
 
 
 def fit(docs: DataFrame, labels: DataFrame, text_col: str = "text") -> Model:
-    """Train on a bounded sample of labelled texts."""
-    sample = labelled_sample(docs, labels, text_col).toArrow()
-    texts = sample["text"].combine_chunks() if len(sample) else pa.array([], pa.string())
-    order = pc.sort_indices(texts).to_numpy() if len(sample) else []
-    toxic = sample["toxic"].to_numpy() if len(sample) else np.zeros(0, "i8")
-    return train(texts.take(pa.array(order, pa.int64())), toxic[order] if len(sample) else toxic)
+    """Train on a bounded sample of labelled texts, in one task; only the model reaches the caller."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = pa.Table.from_batches(batches, pa.schema([("text", pa.string()), ("toxic", pa.int64())]))
+        # Tasks may deliver the sample in any order.
+        sample = sample.sort_by([("text", "ascending"), ("toxic", "ascending")])
+        model = train(sample["text"].combine_chunks(), sample["toxic"].to_numpy())
+        yield pa.RecordBatch.from_pydict({"weights": [model.weights.astype("f4").tobytes()], "bias": [model.bias]}, _MODEL)
+
+    sample = labelled_sample(docs, labels, text_col)
+    sample = sample.select(F.col("text").cast("string"), F.col("toxic").cast("long"))
+    found = sample.coalesce(1).mapInArrow(run, "weights binary, bias double").first()
+    return Model(np.frombuffer(found["weights"], "f4"), found["bias"]) if found else Model(np.zeros(0, "f4"), 0.0)
 
 
 def score_toxicity(docs: DataFrame, model: Model, text_col: str = "text", score_col: str = "toxicity") -> DataFrame:

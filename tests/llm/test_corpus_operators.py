@@ -336,6 +336,23 @@ def test_unseen_misspellings_score_as_toxic(spark):
     assert scores[1] > 0.5 > scores[2] and scores[3] < 0.51
 
 
+def test_training_texts_stay_out_of_the_calling_process(spark, monkeypatch):
+    caller, train = os.getpid(), toxicity.train
+
+    def elsewhere(texts, toxic):
+        assert os.getpid() != caller
+        return train(texts, toxic)
+
+    monkeypatch.setattr(toxicity, "train", elsewhere)
+    rows = [(i, "you fool" if i % 2 else "kind words", i % 2) for i in range(40)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    clean, toxic = model.score(pa.array(["kind words", "you fool"]))
+    assert clean < 0.5 < toxic
+    # Without labels there is nothing to train on.
+    assert not toxicity.fit(table.select("doc_id", "text"), table.select("doc_id", "toxic").limit(0)).score(pa.array(["you fool"])).any()
+
+
 def test_index_finds_nothing_for_symbols_beyond_its_text():
     index = FMIndex(np.array([1, 2, 1, 2, 0]))
     low, high = index.search(np.array([[1, 2], [2, 1000], [1000, 1], [2, 2]]))
